@@ -61,3 +61,13 @@ def month_number_from_spanish(c: Column | str) -> Column:
 def valid_on(day: Column, start: Column, end: Column) -> Column:
     """``start <= day <= end`` with a null end open."""
     return (start <= day) & (end.isNull() | (day <= end))
+
+
+def descending_time_key(c: Column | str) -> Column:
+    """A number that orders timestamps (with or without zone) latest first.
+
+    Minus the microseconds since 1970-01-01, computed without any time-zone
+    conversion, so it can sit inside a ``min(struct(...))`` pick.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("MICROSECOND", col_(c).cast("timestamp_ntz"), epoch)
