@@ -43,8 +43,9 @@ def top_ties(df: DataFrame, keys: Sequence[str | Column], score: str) -> DataFra
     A group whose scores are all null keeps all its rows.
     """
     w = Window.partitionBy(*_keys(keys))
-    top = F.max(score).over(w)
-    return df.filter(top.isNull() | (F.col(score) == top))
+    top = F.col("__top")
+    return (df.withColumn("__top", F.max(score).over(w))
+            .filter(top.isNull() | (F.col(score) == top)).drop("__top"))
 
 
 def preferred_or_first(df: DataFrame, keys: Sequence[str | Column], preferred: Column,
