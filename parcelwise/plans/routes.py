@@ -445,3 +445,8 @@ def route_settlement_export_job(spark: SparkSession, data_dir: str) -> DataFrame
     rows = settlement_export_rows(_settlement(spark, data_dir))
     export_rows(spark, rows, "settlement_routes", widths={"legajo_nro": 20, "patente": 10, "sucursal": 3})
     return rows
+
+
+def route_settlement_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route settlement as a lazy DataFrame, without publishing it."""
+    return _settlement(spark, data_dir)
