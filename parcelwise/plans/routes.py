@@ -356,7 +356,7 @@ def unused_vehicle_credits(billing: DataFrame, concept: str = "unused_vehicles (
         F.col("entity_id").try_cast("long").alias("cantidad"),
         parse_money("total_a_pagar").alias("total_a_pagar"),
         "vehiculo", "sucursal", "svc",
-        F.try_to_date(F.col("fecha"), F.lit("dd/MM/yyyy")).alias("fecha"),
+        F.try_to_date(F.col("fecha"), "dd/MM/yyyy").alias("fecha"),
     )
 
 

@@ -282,3 +282,26 @@ def sla_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = sla_volume(read_table(spark, data_dir, "shipments"), read_table(spark, data_dir, "checkpoints"),
                      read_table(spark, data_dir, "trip_parcels"))
     return Lakehouse.for_session(spark).replace(out, "gold", "sla_volume")
+
+
+def shipper_dimension(shippers: DataFrame, scope: DataFrame, paper_ids: DataFrame, groups: DataFrame) -> DataFrame:
+    """In-scope shippers with label, cleaned address, paper-waybill flag and commercial group.
+
+    ``shippers`` has ``id_shipper``, ``razon_social``, ``representante`` and
+    ``direccion``; ``scope`` the shipper ids of the SLA shipments (column
+    ``shipper``); ``paper_ids`` the ids that still use paper waybills;
+    ``groups`` maps ``id_shipper`` to ``grupo``. The address is upper-cased and
+    trimmed, with the whole word ``AV`` and every ``.`` removed.
+    """
+    ids = scope.select(F.col("shipper").alias("id_shipper")).distinct()
+    s = shippers.join(ids, "id_shipper", "left_semi")
+    paper = paper_ids.select("id_shipper").distinct().withColumn("__p", F.lit(True))
+    grp = groups.groupBy("id_shipper").agg(F.min("grupo").alias("grupo"))
+    s = s.join(paper, "id_shipper", "left").join(grp, "id_shipper", "left")
+    addr = F.upper(F.regexp_replace(F.col("direccion"), r"^\s+|\s+$", ""))
+    addr = F.replace(F.regexp_replace(addr, r"\bAV\b", ""), F.lit("."), F.lit(""))
+    addr = F.regexp_replace(F.regexp_replace(addr, r"\s+", " "), r"^\s+|\s+$", "")
+    return s.select(
+        "id_shipper", F.concat(F.col("id_shipper").cast("string"), F.lit(" - "), F.col("razon_social")).alias("etiqueta"),
+        "representante", addr.alias("direccion"), F.col("__p").isNotNull().alias("papel"),
+        F.coalesce(F.col("grupo"), F.lit("Sin Agrupar")).alias("grupo"))
