@@ -102,14 +102,20 @@ def late_arrival_report(checkpoints: DataFrame, max_delay_hours: float = 24.0) -
 
 
 def table_audit(df: DataFrame, name: str) -> DataFrame:
-    """Rows, distinct rows, repeats, distinct and null first-column values of one table."""
+    """Rows, distinct rows, repeats, distinct and null first-column values of one table.
+
+    One grouping by the whole row (partial aggregation collapses repeats before
+    the shuffle) followed by one global aggregation over the distinct rows.
+    """
     first = df.columns[0]
-    counts = df.agg(F.count(F.lit(1)).alias("filas"), F.countDistinct(first).alias("claves"),
-                    F.count(F.when(F.col(first).isNull(), 1)).alias("nulas"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distintas"))
-    return counts.crossJoin(distinct).select(
-        F.lit(name).alias("tabla"), "filas", "distintas", (F.col("filas") - F.col("distintas")).alias("repetidas"),
-        "claves", "nulas")
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__c"))
+    return rows.agg(
+        F.sum("__c").alias("filas"), F.count(F.lit(1)).alias("distintas"),
+        F.countDistinct(first).alias("claves"),
+        F.coalesce(F.sum(F.when(F.col(first).isNull(), F.col("__c"))), F.lit(0)).alias("nulas"),
+    ).select(F.lit(name).alias("tabla"), F.col("filas").cast("long").alias("filas"), "distintas",
+             (F.col("filas") - F.col("distintas")).cast("long").alias("repetidas"), "claves",
+             F.col("nulas").cast("long").alias("nulas"))
 
 
 def duplicate_row_audit(tables: dict[str, DataFrame]) -> DataFrame:
