@@ -119,7 +119,10 @@ def data_calendar(start_dates: DataFrame, holidays: DataFrame, date_col: str = "
     anio = F.year("fecha")
     mes = F.month("fecha")
     semana = week_of_year_jan1("fecha")
-    txt = lambda c: c.cast("string")
+
+    def txt(c: Column) -> Column:
+        return c.cast("string")
+
     return days.select(
         "fecha",
         ((F.weekday("fecha") < 5) & F.col("__h").isNull()).alias("habil"),
