@@ -9,13 +9,14 @@ job (lineage is cut at every published table).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelwise.session import lakehouse_root
+from parcelwise.session import lakehouse_root, shared_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +32,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Write an intermediate result once to the cluster's shared folder and read it back.
+
+    This cuts the lineage: a lost executor costs no recomputation of what came
+    before, and later uses read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/staged-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class Lakehouse:
     """Layered table store rooted at a folder (local, HDFS or object store)."""
 
