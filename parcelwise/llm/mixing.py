@@ -59,8 +59,8 @@ def deal_blocks(targets: DataFrame, shards: int, blocks: int) -> DataFrame:
     each source that gives anything. ``shards`` is a power of two.
     """
     count = F.greatest(F.lit(1), F.round(F.col("target") * blocks / F.sum("target").over(Window.partitionBy(F.lit(1))))).cast("int")
-    dealt = (targets.where("target >= 1").select("source", F.explode(F.sequence(F.lit(0), count - 1)).alias("block"))
-             .withColumn("shard", F.lit(0)))
+    dealt = (targets.where("target >= 1").withColumn("blocks", count)
+             .select("source", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block")).withColumn("shard", F.lit(0)))
     for level in range((shards - 1).bit_length()):
         node = Window.partitionBy("shard")
         draw = F.row_number().over(node.orderBy(F.xxhash64("source", "block", F.lit(SEED + level)), "source", "block"))
