@@ -14,8 +14,8 @@ links connect. No linked pair is missed:
    then compared with each other. A tile of thousands of near copies so costs
    one comparison for each, not one for each pair.
 4. A comparison first takes hashed bitmaps of the sets: bits that differ bound
-   the overlap from above. Pairs that pass are settled by intersecting the
-   sorted shingles.
+   the overlap from above. Only for pairs that pass are the shingles themselves
+   read again, and settled by intersecting them in sorted order.
 
 Rows with a null, empty or blank text have an empty set and link with nothing.
 Repeated rows are linked to each other like any copies; a null id never becomes
@@ -28,7 +28,7 @@ sets about three pairs are expected to be mistaken for copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -138,10 +138,10 @@ def _tiles(rare: DataFrame, percent: int) -> DataFrame:
             .withColumn("home", F.expr("own = band")).drop("own").distinct())
 
 
-def _members(tiles: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that holds at least every set of the tiles."""
+def _members(sets: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that holds at least every ``set_id``."""
     place = F.pmod("set_id", F.lit(_MEMBER_BITS))
-    words = (tiles.select(F.expr(f"{_MEMBER_BITS} div 64").alias("n"), place.alias("p"))
+    words = (sets.select(place.alias("p"))
              .groupBy(F.expr("p div 64").cast("int").alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits")))
     out = np.zeros(_MEMBER_BITS // 64, np.int64)
@@ -165,8 +165,8 @@ def differing_bits(a: bytes, b: bytes) -> int:
     return int(np.bitwise_count(x ^ y).sum())
 
 
-def _set_table(docs: DataFrame, members: np.ndarray, width: int) -> DataFrame:
-    """Bitmap and sorted shingles of the sets that have a tile."""
+def _described_sets(docs: DataFrame, members: np.ndarray, width: int, describe: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """``(set_id, n, data)``: size and description of the sets that ``members`` holds, each once."""
     held = docs.sparkSession.sparkContext.broadcast(members)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,15 +179,14 @@ def _set_table(docs: DataFrame, members: np.ndarray, width: int) -> DataFrame:
                 for i in np.flatnonzero(wanted).tolist():
                     if (set_id := int(ids.view(np.int64)[i])) not in seen:
                         seen.add(set_id)
-                        rows.append((set_id, len(sets[i]), _bitmap(sets[i]), sets[i].tobytes()))
+                        rows.append((set_id, len(sets[i]), describe(sets[i])))
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["set_id", "n", "bitmap", "shingles"])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["set_id", "n", "data"])
 
-    found = docs.select("text").mapInArrow(read, "set_id long, n long, bitmap binary, shingles binary")
-    return found.dropDuplicates(["set_id"])
+    return docs.select("text").mapInArrow(read, "set_id long, n long, data binary").dropDuplicates(["set_id"])
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the similarity."""
     def enough(overlap: int, both: int) -> bool:
         return 100 * overlap >= percent * (both - overlap)
@@ -207,13 +206,15 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(enough(int(np.count_nonzero(y[at] == x)), len(x) + len(y)))
             yield t.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    def both_sides(pairs: DataFrame, column: str) -> DataFrame:
-        one = sets.select(F.col("set_id").alias("a"), F.col("n"), F.col(column).alias("x"))
-        other = sets.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col(column).alias("y"))
+    def both_sides(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        one = sets.select(F.col("set_id").alias("a"), "n", F.col("data").alias("x"))
+        other = sets.select(F.col("set_id").alias("b"), F.col("n").alias("m"), F.col("data").alias("y"))
         return pairs.join(one, "a").join(other, "b")
 
-    possible = both_sides(pairs, "bitmap").mapInArrow(can_link, "a long, b long")
-    return both_sides(possible, "shingles").mapInArrow(do_link, "a long, b long")
+    possible = staged(both_sides(pairs, bitmaps).mapInArrow(can_link, "a long, b long"))
+    members = _members(possible.select(F.explode(F.array("a", "b")).alias("set_id")))
+    sets = staged(_described_sets(docs, members, width, np.ndarray.tobytes))
+    return both_sides(possible, sets).mapInArrow(do_link, "a long, b long")
 
 
 def _pair(one: str, other: str) -> list:
@@ -224,12 +225,12 @@ def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) ->
     """``(node, component)`` for every set that links with another."""
     fits = f"100 * least(size, other.size) >= {percent} * greatest(size, other.size)"
     tiles = staged(_tiles(_rare_shingles(docs, _bucket_counts(summaries), width, percent), percent))
-    sets = staged(_set_table(docs, _members(tiles), width))
+    bitmaps = staged(_described_sets(docs, _members(tiles), width, _bitmap))
 
     w = Window.partitionBy("shingle", "band")
     with_pivot = tiles.withColumn("other", F.min(F.expr("if(home, struct(set_id, size), null)")).over(w))
     pivots = staged(with_pivot.where(f"set_id <> other.set_id and {fits}").select(_pair("set_id", "other.set_id")).distinct())
-    links = staged(_linked(pivots, sets, percent))
+    links = staged(_linked(pivots, bitmaps, docs, width, percent))
 
     known = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
     rows = tiles.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -244,7 +245,7 @@ def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) ->
                f"and (one.home or other.home) and (other.component = other.largest or one.set_id < other.set_id) "
                f"and {fits.replace('(size', '(one.size')}"))
     rest = rest.select(_pair("one.set_id", "other.set_id")).distinct().join(pivots, ["a", "b"], "left_anti")
-    return connected_components(links.unionByName(_linked(rest, sets, percent)), "a", "b")
+    return connected_components(links.unionByName(_linked(rest, bitmaps, docs, width, percent)), "a", "b")
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
