@@ -114,27 +114,28 @@ def _rare_shingles(docs: DataFrame, counts: np.ndarray, width: int, percent: int
                     seen.add(set_id)
                     k = n - (percent * n + 99) // 100 + 1
                     order = common[shingles % BUCKETS].astype(np.uint64) << np.uint64(40) | shingles >> np.uint64(24)
-                    out.append(np.partition(order, k - 1)[:k] if k < n else order)
+                    out.append(np.sort(np.partition(order, k - 1)[:k] if k < n else order))
                     owners.append(set_id)
                     sizes.append(n)
                 if out:
                     times = [len(x) for x in out]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(np.array(owners, np.int64), times)),
-                         pa.array(np.repeat(np.array(sizes, np.int32), times))], ["shingle", "set_id", "size"])
+                         pa.array(np.repeat(np.array(sizes, np.int32), times)),
+                         pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in times]))], ["shingle", "set_id", "size", "place"])
 
-    return docs.select("text").mapInArrow(choose, "shingle long, set_id long, size int")
+    return docs.select("text").mapInArrow(choose, "shingle long, set_id long, size int, place int")
 
 
 def _tiles(rare: DataFrame, percent: int) -> DataFrame:
     """Sets that share a rare shingle, in the tile of their size band and, for larger partners, of the next."""
     w = Window.partitionBy("shingle")
     shared = (rare.withColumns({"low": F.min("set_id").over(w), "high": F.max("set_id").over(w)})
-              .where("low <> high").select("shingle", "set_id", "size"))
+              .where("low <> high").select("shingle", "set_id", "size", "place"))
     step = np.log(100 / percent) if percent < 100 else np.log(_BAND)
     band = F.floor(F.log(F.col("size")) / F.lit(float(step)) + 1e-9).cast("int")
     return (shared.withColumn("own", band)
-            .select("shingle", "set_id", "size", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
+            .select("shingle", "set_id", "size", "place", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
             .withColumn("home", F.expr("own = band")).drop("own").distinct())
 
 
@@ -223,13 +224,16 @@ def _pair(one: str, other: str) -> list:
 
 def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) -> DataFrame:
     """``(node, component)`` for every set that links with another."""
-    fits = f"100 * least(size, other.size) >= {percent} * greatest(size, other.size)"
+    # Where two sets meet for the first time, what is left of the smaller rest bounds their overlap.
+    fits = (f"(100 + {percent}) * least(one.size - one.place, other.size - other.place) >= {percent} * (one.size + other.size) "
+            f"and 100 * least(one.size, other.size) >= {percent} * greatest(one.size, other.size)")
     tiles = staged(_tiles(_rare_shingles(docs, _bucket_counts(summaries), width, percent), percent))
     bitmaps = staged(_described_sets(docs, _members(tiles), width, _bitmap))
 
     w = Window.partitionBy("shingle", "band")
-    with_pivot = tiles.withColumn("other", F.min(F.expr("if(home, struct(set_id, size), null)")).over(w))
-    pivots = staged(with_pivot.where(f"set_id <> other.set_id and {fits}").select(_pair("set_id", "other.set_id")).distinct())
+    with_pivot = tiles.select(F.struct("set_id", "size", "place").alias("one"),
+                              F.min(F.expr("if(home, struct(set_id, size, place), null)")).over(w).alias("other"))
+    pivots = staged(with_pivot.where(f"one.set_id <> other.set_id and {fits}").select(_pair("one.set_id", "other.set_id")).distinct())
     links = staged(_linked(pivots, bitmaps, docs, width, percent))
 
     known = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
@@ -243,7 +247,7 @@ def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) ->
         undecided.alias("other"),
         F.expr(f"one.shingle = other.shingle and one.band = other.band and one.component <> other.component "
                f"and (one.home or other.home) and (other.component = other.largest or one.set_id < other.set_id) "
-               f"and {fits.replace('(size', '(one.size')}"))
+               f"and {fits}"))
     rest = rest.select(_pair("one.set_id", "other.set_id")).distinct().join(pivots, ["a", "b"], "left_anti")
     return connected_components(links.unionByName(_linked(rest, bitmaps, docs, width, percent)), "a", "b")
 
