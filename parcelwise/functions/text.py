@@ -43,8 +43,8 @@ def remove_literal(c: Column | str, text: str) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Text to double; unparseable text gives null."""
-    return c.try_cast("double")
+    """Text to double; anything but a plain number (``45d``, ``NaN``, ``inf``) gives null."""
+    return F.when(c.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), c.try_cast("double"))
 
 
 def parse_decimal(
@@ -90,8 +90,8 @@ def is_all_digits(c: Column | str) -> Column:
 
 
 def split_part_or_null(c: Column | str, delimiter: str, index: int) -> Column:
-    """The ``index``-th (0-based) part of a literal split, null when missing."""
+    """Text before (0) or after (1) the first delimiter, null when missing."""
     import re
 
-    parts = F.split(col_(c), re.escape(delimiter))
+    parts = F.split(col_(c), re.escape(delimiter), 2)
     return F.get(parts, index)

@@ -92,7 +92,8 @@ def guaranteed_pay(days: DataFrame, history: DataFrame, rules: PayRules = PAY) -
     """
     h = F.broadcast(history.select("desde", "hasta", "tarifa", "unidad", "minimo"))
     j = days.join(h, (days.fecha >= h.desde) & (days.fecha <= h.hasta), "left")
-    extra = F.greatest(F.col("entregadas") - F.lit(rules.minimum_units), F.lit(0))
+    over = F.col("entregadas") - F.lit(rules.minimum_units)
+    extra = F.when(over > 0, over).when(over <= 0, F.lit(0))  # no count, no pay
     return j.select("fuente", "legajo_nro", "fecha", "sucursal", "entregadas", "tarifa",
                     (F.col("minimo") + extra * F.col("unidad")).alias("pago"))
 

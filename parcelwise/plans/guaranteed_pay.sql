@@ -150,5 +150,5 @@ days AS (
   WHERE starts_with(legajo_nro, 'P2') AND fecha > DATE '2026-07-15'
 )
 SELECT fuente, legajo_nro, fecha, sucursal, entregadas, hist.tarifa,
-  hist.minimo + greatest(entregadas - 64, 0) * hist.unidad AS pago
+  hist.minimo + CASE WHEN entregadas > 64 THEN entregadas - 64 WHEN entregadas <= 64 THEN 0 END * hist.unidad AS pago
 FROM days LEFT JOIN hist ON days.fecha >= hist.desde AND days.fecha <= hist.hasta

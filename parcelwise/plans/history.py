@@ -79,5 +79,5 @@ def history_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.for_session(spark)
     src = read_table(spark, data_dir, "trip_parcels")
     target = lake.path("history", "trip_parcels_compaction")
-    src.repartition(4).write.mode("overwrite").partitionBy(DATE_COL).parquet(target)
+    src.write.mode("overwrite").partitionBy(DATE_COL).parquet(target)
     return compact(spark, target, DATE_COL, 1_000_000).select(*src.columns)

@@ -21,46 +21,39 @@ def weekly_counts(parcels: DataFrame) -> DataFrame:
 
 
 def weekly_volume_forecast(parcels: DataFrame, cutoff: str = "2026-08-31", horizon: int = 4,
-                           history_weeks: int = 26, check_weeks: int = 8, min_rows: int = 200) -> DataFrame:
+                           check_weeks: int = 8, min_rows: int = 200) -> DataFrame:
     """Forecast weekly lines per branch for the weeks after a cutoff from earlier weeks only.
 
     Weekly counts swing widely around a stable level, so the forecast is the
-    branch's mean weekly count over the trailing ``history_weeks`` complete
-    weeks (missing weeks count as zero). Branches qualify with at least
+    branch's mean weekly count over all weeks since its first one (missing
+    weeks count as zero). Branches qualify with at least
     ``min_rows`` lines in each of the last ``check_weeks`` training weeks.
     """
     cut = F.lit(cutoff).cast("date")
     w = weekly_counts(parcels.filter(F.col("fecha_caratula") < cut))
     age = (F.datediff(cut, F.col("semana")) / 7).cast("int")  # 1 = the last training week
     per_branch = w.withColumn("__age", age).groupBy("prov_codigo").agg(
-        F.sum(F.when(F.col("__age") <= history_weeks, F.col("lineas")).otherwise(0)).alias("__sum"),
+        F.sum("lineas").alias("__sum"), F.max("__age").alias("__weeks"),
         F.count(F.when((F.col("__age") <= check_weeks) & (F.col("lineas") >= min_rows), 1)).alias("__ok"))
     eligible = per_branch.filter(F.col("__ok") == check_weeks)
     weeks = F.sequence(cut, F.date_add(cut, 7 * (horizon - 1)), F.expr("interval 7 days"))
     return eligible.select("prov_codigo", F.explode(weeks).alias("semana"),
-                           (F.col("__sum") / F.lit(float(history_weeks))).alias("pronostico"))
+                           (F.col("__sum") / F.greatest("__weeks", F.lit(1))).alias("pronostico"))
 
 
-FEATURES = ["servicio", "sucursal", "shipper_grupo", "dia_semana"]
+FEATURES = ["servicio", "sucursal", "dia_semana"]
+SHIPPER_PLACES = 4096
 
 
-def delay_examples(joined: DataFrame, top_shippers: int = 50) -> DataFrame:
-    """One example per shipment with a target: missed = delivered after the target or not at all.
-
-    Shippers outside the ``top_shippers`` by volume share one category, so the
-    model's width does not grow with the long tail of small shippers.
-    """
+def delay_examples(joined: DataFrame) -> DataFrame:
+    """One example per shipment with a target: missed = delivered after the target or not at all."""
     j = joined.filter(F.col("sla").isNotNull())
     days = sla.delivery_days()
     missed = F.col("fecha_entrega").isNull() | (days > F.col("sla"))
-    volume = j.groupBy("shipper").count()
-    top = volume.orderBy(F.col("count").desc(), F.col("shipper")).limit(top_shippers).select(
-        "shipper", F.lit(True).alias("__top"))
-    j = j.join(F.broadcast(top), "shipper", "left")
     return j.select(
         "gui_numero", F.col("servicio_urbano").cast("string").alias("servicio"),
         F.coalesce(F.col("sucursal"), F.lit("?")).alias("sucursal"),
-        F.when(F.col("__top"), F.col("shipper").cast("string")).otherwise(F.lit("OTROS")).alias("shipper_grupo"),
+        F.coalesce(F.col("shipper").cast("string"), F.lit("?")).alias("shipper"),
         (F.weekday("vl_fecha_ge") + 1).cast("string").alias("dia_semana"),
         missed.cast("double").alias("atrasado"),
         (F.pmod(F.xxhash64("gui_numero"), F.lit(5)) == 0).alias("prueba"))
@@ -69,22 +62,24 @@ def delay_examples(joined: DataFrame, top_shippers: int = 50) -> DataFrame:
 def delivery_delay_model(examples: DataFrame) -> DataFrame:
     """Fit a logistic regression on the training shipments and score the held-out fifth.
 
-    Returns held-out shipments with the predicted probability of missing the SLA.
+    Every shipper counts: they are hashed to a fixed number of places, so the
+    model's width does not grow with them. Returns held-out shipments with the predicted probability of missing the SLA.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in FEATURES]
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in FEATURES], outputCols=[f"{c}_v" for c in FEATURES],
                         handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in FEATURES], outputCol="features")
-    lr = LogisticRegression(labelCol="atrasado", featuresCol="features", regParam=0.1, maxIter=50)
-    model = Pipeline(stages=[*idx, enc, vec, lr]).fit(examples.filter(~F.col("prueba")))
+    hashed = FeatureHasher(inputCols=["shipper"], outputCol="shipper_v", numFeatures=SHIPPER_PLACES)
+    vec = VectorAssembler(inputCols=[*[f"{c}_v" for c in FEATURES], "shipper_v"], outputCol="features")
+    lr = LogisticRegression(labelCol="atrasado", featuresCol="features", regParam=0.1, standardization=False, maxIter=50)
+    model = Pipeline(stages=[*idx, enc, hashed, vec, lr]).fit(examples.filter(~F.col("prueba")))
     scored = model.transform(examples.filter(F.col("prueba")))
     from pyspark.ml.functions import vector_to_array
 
-    return scored.select("gui_numero", *FEATURES, "atrasado",
+    return scored.select("gui_numero", "shipper", *FEATURES, "atrasado",
                          vector_to_array("probability")[1].alias("prob_atraso"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.functions.dates import descending_time_key, monday_of, yyyymm
 from parcelwise.functions.logic import in_set, starts
-from parcelwise.functions.text import remove_all_ws, remove_literal, split_part_or_null, trim_ws
+from parcelwise.functions.text import remove_all_ws, remove_literal, split_part_or_null, to_double, trim_ws
 from parcelwise.operators.graph import bipartite_components
 from parcelwise.operators.ranking import best_row, top_k
 from parcelwise.plans.routes import rate_card
@@ -238,8 +238,8 @@ def branch_dimension(branches: DataFrame) -> DataFrame:
     """Branches with coordinates parsed from the typed ``lat, long`` text."""
     return branches.select(
         F.col("cod_suc").alias("sucursal"), "nombre",
-        split_part_or_null("lat_long", ", ", 0).try_cast("double").alias("latitud"),
-        split_part_or_null("lat_long", ", ", 1).try_cast("double").alias("longitud"),
+        to_double(split_part_or_null("lat_long", ", ", 0)).alias("latitud"),
+        to_double(split_part_or_null("lat_long", ", ", 1)).alias("longitud"),
         "region")
 
 

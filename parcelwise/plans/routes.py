@@ -316,16 +316,15 @@ def unused_vehicle_pay(requests: DataFrame, settlement: DataFrame, card: DataFra
                        rules: RouteRules = RULES) -> DataFrame:
     """Pay a share of the short-route rate for each unused-vehicle request.
 
-    Driver and branch come from the plate's latest settled route in each
-    branch. The rate is the branch's card row valid on the request day, in zone
+    Driver and branch come from the plate's latest settled route up to the day
+    of the request, so each request is paid once at most. The rate is the branch's card row valid on the request day, in zone
     1 when the branch prices zones that day, else zone 0; the latest validity
     wins, a shift-less row first. One row per day, plate and branch.
     """
-    latest = best_row(settlement.filter(F.col("patente").isNotNull() & F.col("sucursal").isNotNull()),
-                      ["patente", "sucursal"],
-                      [F.col("fecha").desc(), F.col("legajo_nro").asc_nulls_last()]).select(
-        F.col("patente").alias("__p"), "sucursal", "legajo_nro")
-    r = requests.join(latest, requests.patente == latest.__p, "inner").drop("__p")
+    served = (settlement.filter(F.col("patente").isNotNull() & F.col("sucursal").isNotNull())
+              .select(F.col("patente").alias("__p"), F.col("fecha").alias("__day"), "sucursal", "legajo_nro").distinct())
+    r = requests.join(served, (requests.patente == served.__p) & (served.__day <= requests.fecha), "inner")
+    r = best_row(r, ["request_id"], [F.col("__day").desc(), F.col("sucursal").asc(), F.col("legajo_nro").asc_nulls_last()]).drop("__p", "__day")
     keys = r.select("sucursal", "fecha").distinct()
     c = card.select(F.col("sucursal").alias("c_suc"), "turno", "distancia", "vigencia", "fin", "corta")
     valid = keys.join(c, (keys.sucursal == c.c_suc) & valid_on(keys.fecha, c.vigencia, c.fin))
@@ -443,7 +442,7 @@ def route_settlement_export_job(spark: SparkSession, data_dir: str) -> DataFrame
     from parcelwise.sources.sinks import export_rows
 
     rows = settlement_export_rows(_settlement(spark, data_dir))
-    export_rows(spark, rows, "settlement_routes", widths={"legajo_nro": 20, "patente": 10, "sucursal": 3})
+    export_rows(spark, rows, "settlement_routes")
     return rows
 
 

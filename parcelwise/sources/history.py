@@ -96,8 +96,7 @@ def compact(spark: SparkSession, target: str, date_col: str, max_rows_per_file:
     snap = snap.withColumn("__b", F.pmod(F.xxhash64(*cols), F.col("__k"))).checkpoint()
     # One writer per (date, bucket) group at most; the total bucket count is a small sum over dates.
     total = buckets.agg(F.sum("__k")).first()[0] or 1
-    n = int(max(1, min(total, spark.sparkContext.defaultParallelism * 4)))
-    out = snap.repartition(n, date_col, "__b").drop("__k", "__b")
+    out = snap.repartition(int(total), date_col, "__b").drop("__k", "__b")
     writer = out.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).partitionBy(date_col)
     if dates is not None:
         writer = writer.option("partitionOverwriteMode", "dynamic")

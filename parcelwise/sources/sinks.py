@@ -9,36 +9,20 @@ runs end to end.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelwise.sources.tables import Lakehouse
 
 EXPORT_URL_CONF = "spark.parcelwise.export.url"
 
 
-def truncate_to_widths(df: DataFrame, widths: dict[str, int]) -> DataFrame:
-    """Cut text columns to the target's column widths (the target allows truncation)."""
-    return df.select(*[
-        F.substring(F.col(c), 1, widths[c]).alias(c) if c in widths else F.col(c) for c in df.columns
-    ])
-
-
-def export_rows(spark: SparkSession, rows: DataFrame, table: str, widths: dict[str, int] | None = None,
-                properties: dict[str, str] | None = None, num_partitions: int = 8) -> None:
+def export_rows(spark: SparkSession, rows: DataFrame, table: str, properties: dict[str, str] | None = None, num_partitions: int = 8) -> None:
     """Append rows to an external table (JDBC when configured, else the lakehouse export layer).
 
     ``num_partitions`` bounds the number of concurrent database connections.
     """
-    out = truncate_to_widths(rows, widths or {})
     url = spark.conf.get(EXPORT_URL_CONF, None)
     if url:
-        out.coalesce(num_partitions).write.mode("append").jdbc(url, table, properties=properties or {})
+        rows.repartition(num_partitions).write.mode("append").jdbc(url, table, properties=properties or {})
     else:
         lake = Lakehouse.for_session(spark)
-        out.write.mode("append").parquet(lake.path("export", table))
-
-
-def write_extract(lake: Lakehouse, df: DataFrame, layer: str, name: str) -> int:
-    """Replace a bronze copy of a source, keeping its schema; returns rows written."""
-    written = lake.replace(df, layer, name)
-    return written.count()
+        rows.write.mode("append").parquet(lake.path("export", table))

@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, as tables written by several tasks are."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
+
+
 def staged(df: DataFrame) -> DataFrame:
     """Write an intermediate result once to the cluster's shared folder and read it back.
 

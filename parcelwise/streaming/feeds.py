@@ -19,15 +19,24 @@ from pyspark.sql import functions as F
 from parcelwise.functions.dates import descending_time_key
 from parcelwise.plans.claims import status_rank
 from parcelwise.functions.text import parse_money
-from parcelwise.sources.tables import Lakehouse
+from parcelwise.sources.tables import Lakehouse, is_folder
 
 
-def feed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """A raw extract read as a file stream (new files in ``data_dir`` named like the table)."""
+def feed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A raw extract read as a file stream.
+
+    A table that is a folder delivers its part files, a single file those of
+    ``data_dir`` named like the table. All new files make one batch unless
+    ``files_per_trigger`` limits them.
+    """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(data_dir))
+    stream = spark.readStream.schema(schema)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    if is_folder(spark, path):
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
 def upsert_changelog(table_path: str):
