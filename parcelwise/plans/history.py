@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.sources.history import compact, first_load, reload_window
-from parcelwise.sources.tables import Lakehouse, read_table
+from parcelwise.sources.tables import Lakehouse, path_exists, read_table
 
 DATE_COL = "fecha_caratula"
 
@@ -33,12 +33,9 @@ def settlement_extract(lake: Lakehouse, headers: DataFrame, parcels: DataFrame,
 
 def rolling_load(spark: SparkSession, source: DataFrame, target: str, as_of: str, loaded_at: str,
                  days: int = 35, date_col: str = DATE_COL, compact_rows: int = 1_000_000) -> DataFrame:
-    """First load when the target is absent, else reload the trailing window; then compact the window."""
-    from parcelwise.sources.tables import path_exists
-
+    """First load when the target is absent, else reload the trailing window and compact it."""
     if not path_exists(spark, target):
-        first_load(spark, source, target, date_col, loaded_at)
-        return compact(spark, target, date_col, compact_rows)
+        return first_load(spark, source, target, date_col, loaded_at)
     out = reload_window(spark, source, target, date_col, days, as_of, loaded_at)
     start = F.date_sub(F.lit(as_of).cast("date"), days)
     window_dates = [r[0] for r in out.filter(F.col(date_col) >= start).select(date_col).distinct().collect()]

@@ -7,13 +7,13 @@ only the partitions of its window and readers prune by date.
   target does not exist yet.
 * :func:`reload_window` replaces the partitions of a trailing window with the
   source's rows. It refuses an empty window (the target stays untouched),
-  admits new source columns (readers merge schemas) and removes window dates
-  that vanished from the source. The usual case overwrites only the window's
-  partitions (dynamic partition overwrite); when a window date has vanished,
-  the table is rebuilt from a checkpointed copy, because Parquet offers no
-  partition delete.
+  admits new source columns (readers merge schemas) and empties window dates
+  that vanished from the source. Only the window's partitions are written.
 * :func:`compact` rewrites partitions into as few files as a row-per-file
-  limit allows, spreading a hot date over several writers by a hash bucket.
+  limit allows.
+
+Every write gathers a date's rows first, so small dates take one file each;
+Spark splits a date that is too large for one task over several.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelwise.sources.tables import path_exists
+from parcelwise.sources.tables import path_exists, staged
 
 LOAD_COLUMN = "fecha_carga"
 
@@ -44,6 +44,12 @@ def _stamped(source: DataFrame, loaded_at: str) -> DataFrame:
     return source.withColumn(LOAD_COLUMN, F.lit(loaded_at).cast("timestamp"))
 
 
+def _write_by_date(rows: DataFrame, target: str, date_col: str, mode: str, max_rows_per_file: int = 0) -> None:
+    """Write partitions of ``date_col``; an overwrite replaces only the dates that ``rows`` holds."""
+    (rows.hint("rebalance", date_col).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", max_rows_per_file).partitionBy(date_col).parquet(target))
+
+
 def first_load(spark: SparkSession, source: DataFrame, target: str, date_col: str, loaded_at: str) -> DataFrame:
     """Copy every source row with a load timestamp when the target does not exist.
 
@@ -51,7 +57,7 @@ def first_load(spark: SparkSession, source: DataFrame, target: str, date_col: st
     """
     stamped = _stamped(source, loaded_at)
     if not path_exists(spark, target):
-        stamped.write.mode("errorifexists").partitionBy(date_col).parquet(target)
+        _write_by_date(stamped, target, date_col, "errorifexists")
     return read_history(spark, target).select(*stamped.columns)
 
 
@@ -66,14 +72,10 @@ def reload_window(spark: SparkSession, source: DataFrame, target: str, date_col:
     # Both date sets are bounded by the calendar (one value per day of the window).
     new_dates = {r[0] for r in stage.select(date_col).distinct().collect()}
     old_dates = {r[0] for r in current.filter(F.col(date_col) >= start).select(date_col).distinct().collect()}
-    vanished = old_dates - new_dates
-    if not vanished:
-        (stage.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(date_col).parquet(target))
-    else:
-        kept = current.filter(F.col(date_col).isNull() | (F.col(date_col) < start))
-        rebuilt = kept.unionByName(stage, allowMissingColumns=True).checkpoint()
-        rebuilt.write.mode("overwrite").partitionBy(date_col).parquet(target)
+    _write_by_date(stage, target, date_col, "overwrite")
+    nothing = stage.drop(date_col).limit(0)
+    for day in old_dates - new_dates:
+        nothing.write.mode("overwrite").parquet(f"{target}/{date_col}={day}")
     return read_history(spark, target)
 
 
@@ -81,26 +83,14 @@ def compact(spark: SparkSession, target: str, date_col: str, max_rows_per_file:
             dates: Sequence | None = None) -> DataFrame:
     """Rewrite partitions so each date sits in about ``ceil(rows / max_rows_per_file)`` files.
 
-    Rows are unchanged. The table is checkpointed first, because Spark may not
-    read and overwrite the same files in one job.
+    Rows are unchanged. They are staged first, because Spark may not read and
+    overwrite the same files in one job.
     """
     df = read_history(spark, target)
     cols = df.columns
     if dates is not None:
         df = df.filter(F.col(date_col).isin(list(dates)))
-    counts = df.groupBy(date_col).agg(F.count(F.lit(1)).alias("__n"))
-    buckets = counts.select(date_col, F.greatest(F.ceil(F.col("__n") / F.lit(max_rows_per_file)), F.lit(1))
-                            .alias("__k"))
-    # One row per date: bounded by the calendar, so the join is a broadcast.
-    snap = df.join(F.broadcast(buckets), df[date_col].eqNullSafe(buckets[date_col]), "left").drop(buckets[date_col])
-    snap = snap.withColumn("__b", F.pmod(F.xxhash64(*cols), F.col("__k"))).checkpoint()
-    # One writer per (date, bucket) group at most; the total bucket count is a small sum over dates.
-    total = buckets.agg(F.sum("__k")).first()[0] or 1
-    out = snap.repartition(int(total), date_col, "__b").drop("__k", "__b")
-    writer = out.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file).partitionBy(date_col)
-    if dates is not None:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(target)
+    _write_by_date(staged(df), target, date_col, "overwrite", max_rows_per_file)
     return read_history(spark, target).select(*cols)
 
 

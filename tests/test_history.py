@@ -50,6 +50,20 @@ def test_reload_removes_vanished_dates_and_refuses_empty_window(spark, sf_dir):
     assert rows(spark.read.parquet(target)) == before
 
 
+def test_reload_touches_its_window_and_admits_new_columns(spark):
+    target = tempfile.mkdtemp(prefix="pw-hist-", dir="/tmp") + "/h"
+    source = spark.range(600).selectExpr("id", "date_add(date'2026-09-01', cast(id % 6 as int)) as day")
+    first_load(spark, source.repartition(16), target, "day", "2026-09-06 23:00:00")
+    files = files_per_partition(spark, target)
+    assert len(files) == 6 and set(files.values()) == {1}
+    old = {r.f for r in spark.read.parquet(target).where("day < '2026-09-04'").selectExpr("input_file_name() as f").distinct().collect()}
+    newer = source.where("day <> '2026-09-05'").withColumn("weight", F.lit(2.5))
+    out = reload_window(spark, newer, target, "day", 2, "2026-09-06", "2026-09-07 23:00:00")
+    assert {(str(r.day), r.n, r.w) for r in out.groupBy("day").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).collect()} == {
+        ("2026-09-01", 100, None), ("2026-09-02", 100, None), ("2026-09-03", 100, None), ("2026-09-04", 100, 250.0), ("2026-09-06", 100, 250.0)}
+    assert old == {r.f for r in out.where("day < '2026-09-04'").selectExpr("input_file_name() as f").distinct().collect()}
+
+
 def test_compaction_keeps_rows_and_caps_files(spark, sf_dir, lake_conf):
     src = read_table(spark, sf_dir, "trip_parcels")
     out = hi.history_compaction_job(spark, sf_dir)
