@@ -24,6 +24,7 @@ STATUS_RANK = {
     "Anulado": 4, "Enviado a facturacion": 4,
 }
 CLOSED_RANK = 4
+VOIDED = "Anulado"
 
 
 def status_rank(c: Column | str = "estado") -> Column:
@@ -100,14 +101,15 @@ def claim_cost_by_driver(claims: DataFrame) -> DataFrame:
 def damage_incidents(claims: DataFrame, branches: DataFrame) -> DataFrame:
     """Closed claim cases that began at a service centre, with the site's branch name.
 
-    A case is closed when its final status has the closing rank; it began at a
+    The source has no damage field, so every closed case counts. A case is
+    closed when its final status has the closing rank and is not void; it began at a
     service centre when its origin station is a site served by a branch.
     One row per case, from its latest status row.
     """
     r = claims.withColumn("rango", status_rank("estado"))
     final = best_row(r, ["id_del_caso"], [F.col("rango").desc_nulls_last(), F.col("fecha_estado").desc_nulls_last(),
                                           F.col("estado").asc_nulls_last(), F.col("valor_compra").desc_nulls_last()])
-    closed = final.filter(F.col("rango") == CLOSED_RANK)
+    closed = final.filter((F.col("rango") == CLOSED_RANK) & (F.col("estado") != VOIDED))
     sites = branches.filter(F.col("svc").isNotNull()).groupBy("svc").agg(
         F.min(F.struct("cod_suc", "nombre")).alias("b"))
     sites = sites.select(F.col("svc").alias("__svc"), F.col("b.cod_suc").alias("sucursal"),
@@ -133,20 +135,21 @@ def monthly_volume(sheet: DataFrame) -> DataFrame:
 def branch_monthly_figures(parcels: DataFrame, headers: DataFrame) -> DataFrame:
     """Monthly figures per branch from the carrier settlement data.
 
-    Parcels handled (all lines), parcels routed (settled lines), trips
-    (distinct manifests), middle-mile runs (distinct chassis manifests) and
+    Parcels handled (all lines), trips (non-chassis manifests), the parcels
+    routed on them, middle-mile runs (chassis manifests) and
     three revenues: handling (real parcel cost), route (amount due on
     non-chassis manifests) and middle mile (amount due on chassis manifests).
     """
     p = parcels.groupBy("prov_codigo", yyyymm("fecha_caratula").alias("periodo")).agg(
         F.count(F.lit(1)).alias("paquetes"),
-        F.count(F.when(F.col("chk_codigo").isin("DL", "DV"), 1)).alias("paquetes_ruteados"),
         F.sum(F.col("costo_paq") * F.col("p_pagado")).alias("ingreso_manejo"))
     chassis = F.coalesce(F.col("tipo_vehiculo").startswith("CHASIS"), F.lit(False))
-    trip = F.concat_ws("|", "legajo_nro", "prov_codigo", F.col("fecha_caratula").cast("string"))
-    h = headers.groupBy("prov_codigo", yyyymm("fecha_caratula").alias("periodo")).agg(
-        F.countDistinct(F.when(~chassis, trip)).alias("viajes"),
-        F.countDistinct(F.when(chassis, trip)).alias("corridas_mm"),
+    pieces = F.coalesce("entregadas", F.lit(0)) + F.coalesce("devueltas", F.lit(0))
+    # Headers repeat exactly; each different one is a manifest.
+    h = headers.distinct().groupBy("prov_codigo", yyyymm("fecha_caratula").alias("periodo")).agg(
+        F.sum(F.when(~chassis, pieces)).alias("paquetes_ruteados"),
+        F.count(F.when(~chassis, 1)).alias("viajes"),
+        F.count(F.when(chassis, 1)).alias("corridas_mm"),
         F.sum(F.when(~chassis, F.col("tot_a_pagar"))).alias("ingreso_ruta"),
         F.sum(F.when(chassis, F.col("tot_a_pagar"))).alias("ingreso_mm"))
     return p.join(h, ["prov_codigo", "periodo"], "full").withColumnRenamed("prov_codigo", "sucursal")

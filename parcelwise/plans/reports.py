@@ -257,6 +257,27 @@ def corporate_week_key(c: Column | str) -> tuple[Column, Column]:
     return F.year(m), (F.floor((F.dayofyear(m) - 1) / 7) + 1).cast("int")
 
 
+def corporate_calendar(spark: SparkSession, holidays: DataFrame, first: str = "2026-01-01", last: str = "2035-12-31") -> DataFrame:
+    """One row per day with working-day flags, week bounds, half-month and ``yyyyWW``.
+
+    ``holidays`` has a date column ``fecha``. The week belongs to the year of its
+    Monday, so the days before a year's first Monday close the year before.
+    """
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("fecha"))
+    free = holidays.select(F.col("fecha").alias("_free")).distinct()
+    year, week = corporate_week_key("fecha")
+    weekend, month = F.weekday("fecha") >= 5, F.date_format("fecha", "yyyy-MM")
+    half = F.when(F.dayofmonth("fecha") <= 15, 1).otherwise(2)
+    return days.join(free, F.col("fecha") == F.col("_free"), "left").select(
+        "fecha", F.year("fecha").alias("anio"), F.month("fecha").alias("mes"), F.dayofmonth("fecha").alias("dia"),
+        week.alias("semana"), (F.weekday("fecha") + 1).alias("dia_semana"), weekend.cast("int").alias("es_fin_semana"),
+        F.col("_free").isNotNull().cast("int").alias("es_feriado"),
+        (~weekend & F.col("_free").isNull()).cast("int").alias("dia_habil"),
+        F.concat(year.cast("string"), F.lpad(week.cast("string"), 2, "0")).alias("anio_semana"),
+        monday_of("fecha").alias("inicio_semana"), F.date_add(monday_of("fecha"), 6).alias("fin_semana"),
+        month.alias("anio_mes"), half.alias("quincena"), F.concat(month, F.lit(" Q"), half.cast("string")).alias("anio_mes_quincena"))
+
+
 SMALL_VEHICLES = ("MOTO", "AUTO", "CAMIONETA CHICA", "NO APLICA")
 
 
@@ -264,14 +285,14 @@ def weekly_vehicle_needs(headers: DataFrame) -> DataFrame:
     """Weekly vehicle demand per branch, keyed ``yyyyWW`` on the corporate calendar.
 
     Demand is the number of distinct carriers that ran small and large
-    vehicles in the branch that week.
+    vehicles in the branch that week; an unknown vehicle type is neither.
     """
     y, w = corporate_week_key("fecha_caratula")
     small = in_set("tipo_vehiculo", SMALL_VEHICLES)
     h = headers.filter(F.col("legajo_nro").isNotNull()).withColumn("anio", y.cast("int")).withColumn("semana", w)
     g = h.groupBy(F.col("prov_codigo").alias("sucursal"), "anio", "semana").agg(
         F.countDistinct(F.when(small, F.col("legajo_nro"))).alias("moviles_chicos"),
-        F.countDistinct(F.when(~small, F.col("legajo_nro"))).alias("moviles_grandes"))
+        F.countDistinct(F.when(~small & F.col("tipo_vehiculo").isNotNull(), F.col("legajo_nro"))).alias("moviles_grandes"))
     return g.withColumn("moviles_total", F.col("moviles_chicos") + F.col("moviles_grandes")).withColumn(
         "clave", F.concat(F.col("anio").cast("string"), F.lpad(F.col("semana").cast("string"), 2, "0")))
 
@@ -334,8 +355,8 @@ def parcel_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parcel_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = parcel_dimensions(read_table(spark, data_dir, "checkpoints"))
-    Lakehouse.for_session(spark).replace_mapped(dims, "gold", "parcel_dimensions", DIMENSION_MAPPING)
-    return dims
+    stored = Lakehouse.for_session(spark).replace_mapped(dims, "gold", "parcel_dimensions", DIMENSION_MAPPING)
+    return stored.select([F.col(target).alias(source) for target, source in DIMENSION_MAPPING.items()])
 
 
 def linehaul_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
