@@ -111,24 +111,17 @@ def trip_parcels_enriched(parcels: DataFrame, headers_clean: DataFrame,
 def zone_flags(enriched: DataFrame, zones: DataFrame) -> DataFrame:
     """``marca`` 1 when a surcharge with a value is valid for the parcel's branch, zone and day.
 
-    The card is matched on the distinct (branch, zone, day) keys of the parcels,
-    whose number is bounded by branches x zones x calendar days, and the flags
-    are joined back; a parcel is flagged once however many card rows match.
+    The card is folded into one row per branch and zone that lists its periods,
+    so a parcel is flagged once however many periods hold its day, and parcels
+    are read once.
     """
-    card = zones.filter(F.col("tot_zona").isNotNull()).select(
-        F.col("prov_codigo").alias("z_prov"), F.col("zona_max").alias("z_zona"),
-        "vigencia_desde", "vigencia_hasta",
-    )
-    keys = enriched.select("prov_codigo", "zona", "fecha_caratula").distinct()
-    cond = (
-        (keys.prov_codigo == card.z_prov) & (keys.zona == card.z_zona)
-        & (card.vigencia_desde <= keys.fecha_caratula)
-        & (card.vigencia_hasta.isNull() | (keys.fecha_caratula <= card.vigencia_hasta))
-    )
-    flagged = keys.join(card, cond, "left_semi").withColumn("marca", F.lit(1))
-    return enriched.join(flagged, ["prov_codigo", "zona", "fecha_caratula"], "left").withColumn(
-        "marca", F.coalesce(F.col("marca"), F.lit(0)).cast("int")
-    )
+    card = zones.filter(F.col("tot_zona").isNotNull()).groupBy("prov_codigo", F.col("zona_max").alias("zona")).agg(
+        F.collect_list(F.struct("vigencia_desde", "vigencia_hasta")).alias("__periods"))
+    day = F.col("fecha_caratula")
+    valid = F.exists("__periods", lambda p: (p["vigencia_desde"] <= day) & (
+        p["vigencia_hasta"].isNull() | (day <= p["vigencia_hasta"])))
+    return enriched.join(card, ["prov_codigo", "zona"], "left").withColumn(
+        "marca", F.when(valid, 1).otherwise(0)).drop("__periods")
 
 
 def _zone_share(rules: CostRules) -> Column:
@@ -334,16 +327,9 @@ def postal_adjustments(parcels: DataFrame, rules: CostRules = RULES) -> DataFram
     )
 
 
-def _sum_or_null(c: Column) -> Column:
-    return F.sum(c)
-
-
 def carrier_monthly_statement(breakdown: DataFrame, rules: CostRules = RULES) -> DataFrame:
     """Monthly per-carrier totals of the breakdown (``breakdown`` carries ``legajo_nro``)."""
-    adic = F.aggregate(
-        F.array(*[F.col(c) for c in SURCHARGES]), F.lit(None).cast("double"),
-        lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + x),
-    )
+    adic = F.when(F.coalesce(*SURCHARGES).isNotNull(), sum((nz(c) for c in SURCHARGES), F.lit(0.0)))
     return breakdown.groupBy("legajo_nro", yyyymm("fecha_caratula").alias("mes")).agg(
         F.count(F.lit(1)).alias("lineas"),
         F.count(F.when(settled(rules), 1)).alias("liquidadas"),

@@ -27,7 +27,7 @@ from parcelwise.functions.text import (
 )
 from parcelwise.functions.dates import valid_on
 from parcelwise.operators.ranking import best_row
-from parcelwise.sources.tables import Lakehouse, read_table
+from parcelwise.sources.tables import Lakehouse, read_table, staged
 
 
 @dataclass(frozen=True)
@@ -171,19 +171,21 @@ def route_enrichment(report: DataFrame, attendance: DataFrame, roster: DataFrame
         (F.col("fecha") > F.lit(rules.attendance_from).cast("date"))
         & (F.col("envios_despachados").isNull() | (F.col("envios_despachados") != 0))
     )
-    day_branch = attendance.filter(F.col("patente").isNotNull()).groupBy(
-        F.col("patente").alias("__p"), F.col("fecha").alias("__f")
-    ).agg(F.min("sucursal").alias("__day_suc"))
-    home = plate_home_branch(attendance).select(F.col("patente").alias("__hp"), F.col("sucursal").alias("__home"))
+    # One row per plate: the days it served each branch (bounded by the calendar), and its home branch.
+    served = (attendance.filter(F.col("patente").isNotNull()).groupBy("patente", "sucursal")
+              .agg(F.collect_set("fecha").alias("days"))
+              .groupBy(F.col("patente").alias("__p"))
+              .agg(F.collect_list(F.struct("sucursal", "days")).alias("__served"),
+                   F.min(F.struct((-F.size("days")).alias("n"), F.col("sucursal").isNull().alias("none"), "sucursal")).alias("__home")))
+    that_day = F.filter("__served", lambda s: F.array_contains(s["days"], F.col("fecha")))
     drivers = roster_by_plate(roster).select(
         F.col("patente").alias("__rp"), "empresa", "legajo_nro", trim_ws("tipo_vehiculo").alias("clase"))
-    r = (r.join(day_branch, (r.patente == day_branch.__p) & (r.fecha == day_branch.__f), "left")
-         .join(home, F.col("patente") == home.__hp, "left")
-         .join(drivers, F.col("patente") == drivers.__rp, "left"))
+    r = (r.join(served, F.col("patente") == F.col("__p"), "left")
+         .join(drivers, F.col("patente") == F.col("__rp"), "left"))
     zona = band("km_recorridos", rules.km_bounds, [1, 2, 3, 4, 5], 6).cast("int")
     return r.select(
         "route_id", "fecha", "patente",
-        F.coalesce(F.col("__day_suc"), F.col("__home")).alias("sucursal"),
+        F.coalesce(F.array_min(F.transform(that_day, lambda s: s["sucursal"])), F.col("__home.sucursal")).alias("sucursal"),
         zona.alias("zona"),
         F.substring(F.coalesce(F.col("turno_despacho"), F.lit(rules.default_shift)), 1, 2).alias("turno"),
         F.coalesce(F.col("tipo_ruta"), F.lit(rules.default_route_type)).alias("tipo_ruta"),
@@ -389,8 +391,13 @@ def _card(spark, data_dir):
     return rate_card(read_table(spark, data_dir, "route_rates"))
 
 
+def _operations(spark, data_dir):
+    """The enriched routes, computed once for the rate search and the join that follows it."""
+    return staged(_enriched(spark, data_dir))
+
+
 def _settlement(spark, data_dir):
-    return route_settlement(route_rate_match(_enriched(spark, data_dir), _card(spark, data_dir)))
+    return route_settlement(route_rate_match(_operations(spark, data_dir), _card(spark, data_dir)))
 
 
 def driver_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +427,7 @@ def route_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_rate_match_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return route_rate_match(_enriched(spark, data_dir), _card(spark, data_dir))
+    return route_rate_match(_operations(spark, data_dir), _card(spark, data_dir))
 
 
 def route_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,7 +435,7 @@ def route_settlement_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unmatched_routes(_enriched(spark, data_dir), _card(spark, data_dir))
+    return unmatched_routes(_operations(spark, data_dir), _card(spark, data_dir))
 
 
 def unused_vehicle_pay_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,14 +445,14 @@ def unused_vehicle_pay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_settlement_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append settled route-days to the legacy settlement table and return the rows sent."""
+    """Publish the settlement, append its route-days to the legacy settlement table and return the rows sent."""
     from parcelwise.sources.sinks import export_rows
 
-    rows = settlement_export_rows(_settlement(spark, data_dir))
+    rows = settlement_export_rows(route_settlement_job(spark, data_dir))
     export_rows(spark, rows, "settlement_routes")
     return rows
 
 
 def route_settlement_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route settlement as a lazy DataFrame, without publishing it."""
+    """Route settlement without publishing it."""
     return _settlement(spark, data_dir)
