@@ -42,9 +42,9 @@ def shipper_top_k(parcels: DataFrame, k: int = 10) -> DataFrame:
     """Top shippers by lines in each month, with their share of the month."""
     p = parcels.filter(F.col("id_shipper").isNotNull()).withColumn("mes", yyyymm("fecha_caratula"))
     counts = p.groupBy("mes", "id_shipper").agg(F.count(F.lit(1)).alias("lineas"))
-    total = F.sum("lineas").over(Window.partitionBy("mes"))
-    ranked = top_k(counts.withColumn("__t", total), ["mes"], [F.col("lineas").desc(), F.col("id_shipper").asc()], k)
-    return ranked.select("mes", F.col("rango").cast("int").alias("rango"), "id_shipper", "lineas",
+    total = counts.groupBy(F.col("mes").alias("__m")).agg(F.sum("lineas").alias("__t"))
+    ranked = top_k(counts, ["mes"], [F.col("lineas").desc(), F.col("id_shipper").asc()], k)
+    return ranked.join(total, F.col("mes").eqNullSafe(F.col("__m"))).select("mes", F.col("rango").cast("int").alias("rango"), "id_shipper", "lineas",
                          (F.col("lineas") / F.col("__t")).alias("share"))
 
 
@@ -131,11 +131,13 @@ def overlapping_pairs(intervals: DataFrame, group: list[str], start: str, end: s
 
     A sweep over start and end events: at each start, the number of intervals
     already open is the number of earlier rows it overlaps. No pairs are ever
-    materialised; each group is sorted once.
+    materialised; each group is sorted once. An interval that ends before it
+    starts holds no day: it counts as a row and overlaps nothing.
     """
-    keyed = intervals.select(*group, F.col(start).alias("__s"), F.col(end).alias("__e"))
-    starts_ = keyed.select(*group, F.col("__s").alias("__d"), F.lit(1).alias("__t"), F.lit(1).alias("__delta"))
-    ends = keyed.filter(F.col("__e").isNotNull()).select(
+    keyed = intervals.select(*group, F.col(start).alias("__s"), F.col(end).alias("__e")).withColumn(
+        "__any", F.coalesce(F.col("__e") >= F.col("__s"), F.lit(True)))
+    starts_ = keyed.select(*group, F.col("__s").alias("__d"), F.lit(1).alias("__t"), F.col("__any").cast("int").alias("__delta"))
+    ends = keyed.filter(F.col("__e").isNotNull() & F.col("__any")).select(
         *group, F.date_add("__e", 1).alias("__d"), F.lit(0).alias("__t"), F.lit(-1).alias("__delta"))
     ev = starts_.unionByName(ends)
     w = Window.partitionBy(*group).orderBy("__d", "__t").rowsBetween(
@@ -143,7 +145,7 @@ def overlapping_pairs(intervals: DataFrame, group: list[str], start: str, end: s
     ev = ev.withColumn("__open", F.sum("__delta").over(w))
     return ev.groupBy(*group).agg(
         F.sum(F.when(F.col("__t") == 1, 1).otherwise(0)).alias("filas"),
-        F.sum(F.when(F.col("__t") == 1, F.col("__open") - 1).otherwise(0)).alias("pares"))
+        F.sum(F.when(F.col("__delta") == 1, F.col("__open") - 1).otherwise(0)).alias("pares"))
 
 
 def rate_card_overlap_check(card: DataFrame, zones: DataFrame) -> DataFrame:
@@ -343,13 +345,10 @@ def plate_driver_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parcel_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the clean and quarantine parcel tables; return each line's verdict."""
-    lake = Lakehouse.for_session(spark)
-    checked = lake.replace(parcel_quarantine(read_table(spark, data_dir, "trip_parcels"),
-                                             read_table(spark, data_dir, "trip_headers")),
-                           "silver", "parcel_lines_checked")
-    lake.replace(checked.filter(F.col("motivo").isNull()).drop("motivo"), "silver", "parcel_lines_clean")
-    lake.replace(checked.filter(F.col("motivo").isNotNull()), "silver", "parcel_lines_quarantine")
+    """Write the checked parcel lines, partitioned by verdict (null: clean); return each line's verdict."""
+    checked = Lakehouse.for_session(spark).replace(
+        parcel_quarantine(read_table(spark, data_dir, "trip_parcels"), read_table(spark, data_dir, "trip_headers")),
+        "silver", "parcel_lines_checked", partition_by=["motivo"])
     return checked.select("gui_numero", "nro_caratula", "motivo")
 
 

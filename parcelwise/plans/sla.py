@@ -179,10 +179,10 @@ def sla_monthly_scorecard(joined: DataFrame, rules: SlaRules = RULES) -> DataFra
 def latest_shipment_status(checkpoints: DataFrame) -> DataFrame:
     """Each waybill's most recent checkpoint, and how many distinct checkpoint rows it has.
 
-    Exact repeats are removed first (one shuffle on all columns), then a single
+    One shuffle by waybill serves both steps: exact repeats are removed, then an
     aggregation per waybill picks the latest row through an ordered struct.
     """
-    d = checkpoints.distinct()
+    d = checkpoints.repartition("gui_numero").distinct()
     pick = F.min(F.struct(
         descending_time_key("chk_fecha").alias("a"), descending_time_key("loaded_at").alias("b"),
         F.col("chk_codigo").alias("c"), F.col("sucursal").isNull().alias("d"), F.col("sucursal").alias("e"),

@@ -22,6 +22,10 @@ from parcelwise.functions.text import parse_money
 from parcelwise.sources.tables import Lakehouse, is_folder
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def feed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A raw extract read as a file stream.
 
@@ -57,9 +61,18 @@ def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str], colu
 
 
 def run_to_end(stream: DataFrame, table_path: str, checkpoint: str) -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    q = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(upsert_changelog(table_path)).trigger(availableNow=True).start())
+    """Process everything available now, then stop (restartable from ``checkpoint``).
+
+    Keys and rows already seen are kept in RocksDB, on disk, not in executor memory.
+    """
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        q = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(upsert_changelog(table_path)).trigger(availableNow=True).start())
+    finally:
+        conf.set(STATE_STORE, before)
     q.awaitTermination()
 
 

@@ -1,7 +1,7 @@
 import datetime as dt
 
 from parcelwise.plans.claims import branch_monthly_figures, branch_unit_economics, damage_incidents
-from parcelwise.plans.reports import corporate_calendar, parcel_dimensions_job, weekly_vehicle_needs
+from parcelwise.plans.reports import corporate_calendar, overlapping_pairs, parcel_dimensions_job, weekly_vehicle_needs
 
 DAY = dt.date(2026, 3, 2)
 HEADER = ("legajo_nro string, prov_codigo string, fecha_caratula date, tipo_vehiculo string, entregadas long, "
@@ -47,3 +47,9 @@ def test_unknown_vehicle_type_is_neither_small_nor_large(spark):
 
 def test_stored_dimensions_come_back_under_their_own_names(spark, small_dir):
     assert parcel_dimensions_job(spark, small_dir).columns[:4] == ["gui_numero", "sucursal", "id_shipper", "fecha_proc"]
+
+
+def test_interval_that_ends_before_it_starts_overlaps_nothing(spark):
+    rows = spark.sql("""select 'a' as g, date(s) as s, date(e) as e from values
+        ('2026-01-01', '2026-01-10'), ('2026-01-05', null), ('2026-01-04', '2026-01-02') as t(s, e)""")
+    assert [tuple(r) for r in overlapping_pairs(rows, ["g"], "s", "e").collect()] == [("a", 3, 1)]

@@ -1,3 +1,4 @@
+import datetime as dt
 import tempfile
 from collections import Counter
 
@@ -27,3 +28,24 @@ def test_restart_does_not_double_count(spark, sf_dir):
     finally:
         spark.conf.unset("spark.parcelwise.lakehouse")
     assert first == again
+
+
+def test_folder_feed_resumes_with_late_and_repeated_rows(spark, tmp_path):
+    # Made-up checkpoints: each list of (waybill, code, day of January) arrives as one file.
+    def arrive(*rows):
+        spark.createDataFrame([(g, c, dt.datetime(2026, 1, d)) for g, c, d in rows],
+                              "gui_numero long, chk_codigo string, chk_fecha timestamp_ntz").coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/checkpoints.parquet")
+
+    def current():
+        stream = feeds.feed(spark, str(tmp_path), "checkpoints", files_per_trigger=1)
+        feeds.run_to_end(feeds.checkpoint_milestones(stream), f"{tmp_path}/out", f"{tmp_path}/ckpt")
+        rows = feeds.current_rows(spark, f"{tmp_path}/out", ["gui_numero"],
+                                  ["gui_numero", "primer_ge", "ultimo_codigo", "entrega", "eventos"]).collect()
+        return {r[0]: (r[1] and r[1].day, r[2], r[3] and r[3].day, r[4]) for r in rows}
+
+    arrive((1, "GE", 5), (2, "GE", 6))
+    arrive((1, "DL", 9), (1, "GE", 5))
+    assert current() == {1: (5, "DL", 9, 2), 2: (6, "GE", None, 1)}
+    arrive((1, "GE", 3), (1, "DL", 9), (2, "DL", 8), (3, "PI", 1))
+    assert current() == {1: (3, "DL", 9, 3), 2: (6, "DL", 8, 2), 3: (None, "PI", None, 1)}
