@@ -88,12 +88,14 @@ def _texts(column: pa.Array) -> Iterator[tuple[str, bool]]:
     for low, high, data, offsets in text_slices(column):
         inside = np.zeros(len(data) + 2, bool)
         inside[1:-1] = _IN_LONG[data]
-        edges = np.flatnonzero(inside[1:] != inside[:-1])
-        starts = edges[::2][edges[1::2] - edges[::2] >= SHORTEST]
-        marked = np.zeros(high - low + 1, bool)
-        marked[np.searchsorted(offsets, starts, "right") - 1] = True
-        # A string that runs across two texts marks the first; its second half may be as long.
-        marked[1:] |= marked[:-1]
+        before, after = inside[:-1], inside[1:]
+        # Texts lie side by side: a string ends where its text does.
+        cut = np.zeros(len(data) + 1, bool)
+        cut[offsets] = True
+        starts = np.flatnonzero(after & (~before | cut))
+        ends = np.flatnonzero(before & (~after | cut))
+        marked = np.zeros(high - low, bool)
+        marked[np.searchsorted(offsets, starts[ends - starts >= SHORTEST], "right") - 1] = True
         yield from zip(column.slice(low, high - low).to_pylist(), marked.tolist())
 
 
