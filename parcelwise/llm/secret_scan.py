@@ -33,11 +33,12 @@ MASK = "[secret]"
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
-LONG = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+#: ``=`` only pads the end of a string; elsewhere it parts a name from its value.
+LONG = re.compile(rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}(?:=+(?![A-Za-z0-9+/_=-]))?")
 
 _NAMES = ("passw", "secret", "token", "key")
 _IN_LONG = np.zeros(256, bool)
-_IN_LONG[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-")] = True
+_IN_LONG[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")] = True
 
 #: Encodings by the characters they use, narrowest first, and how uneven ordinary text is over each:
 #: the excess of the sum of squared shares over a uniform alphabet's, times its size.
