@@ -23,12 +23,15 @@ def drop_bad_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    groups = staged(near_duplicates.near_copy_groups(docs))
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(copies.unionByName(repeated), "doc_id", "left_anti")
-    again = docs.join(repeated.join(copies, "doc_id", "left_anti"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep one row of each group of near copies: one with the smallest id. Blank texts are copies of nothing and stay."""
+    # Ids may be missing or repeated; with its text's hash, an id tells rows apart that are not exact copies.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = staged(near_duplicates.near_copy_groups(docs.select(row.alias("doc_id"), "text")).where("n_shingles > 0"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row")).distinct()
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_row")).count().where("count > 1").select("_row")
+    docs_by_row = docs.withColumn("_row", row)
+    once = docs_by_row.join(copies.unionByName(repeated), "_row", "left_anti")
+    again = docs_by_row.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
     return once.unionByName(again).select(docs.columns)
 
 
