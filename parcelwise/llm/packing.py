@@ -34,6 +34,7 @@ class WordEncoder:
     #: Words that the tokenizer only lower-cases and never splits.
     PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
     CLOSING_MARKS = ".,;:!?*%&$#|"
+    AS_WRITTEN = r"<\||[\x{300}-\x{36f}]"
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -76,12 +77,17 @@ class WordEncoder:
             return self.part(core) + self.part(word[len(core):])
         return self.part(word)
 
+    def lowered(self, words: pa.Array) -> pa.Array:
+        """Words in small letters, unless that could change their ids."""
+        # Some marks only join small letters, and control tokens are only known by their exact spelling.
+        return pc.if_else(pc.match_substring_regex(words, self.AS_WRITTEN), words, pc.ascii_lower(words))
+
     def places(self, words: pa.Array) -> np.ndarray:
         """Where each word stands in ``ids`` and ``sizes``, after learning the new ones."""
         if len(self.parts) > _KNOWN_WORDS or len(self.words) > 2 * _KNOWN_WORDS:
             self.forget()
         at = pc.index_in(words, value_set=self.words)
-        new = words.filter(pc.is_null(at))
+        new = words.filter(pc.is_null(at)).unique()
         if len(new):
             found = [self.word(w) for w in new.to_pylist()]
             self.words = pa.concat_arrays([self.words, new])
@@ -92,12 +98,9 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, closing: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin (one more than there are texts)."""
-        texts = texts.fill_null("")
-        if not pc.any(pc.match_substring_regex(texts, "[\u0300-\u036f]")).as_py():
-            texts = pc.ascii_lower(texts)  # some marks only join small letters
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
         coded = split.flatten().dictionary_encode()
-        places = self.places(coded.dictionary)
+        places = self.places(self.lowered(coded.dictionary))
         ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64))
         word = np.insert(places[coded.indices.to_numpy(zero_copy_only=False)], ends, len(self.sizes))
         sizes = np.append(self.sizes, 1)

@@ -74,8 +74,14 @@ def test_packing_gives_every_token_back(spark):
     from tokenizers import Tokenizer
     path = os.path.join(folder, "word_bpe_49k.json")
     texts = ["Don't stop. 'tis J̌ café, ẞ!", None, "", "x y a\x1cb 12a3 (ok).", "long word " * 900, "same", "same"]
-    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, length=256).collect()
     plain = Tokenizer.from_file(path)
+    check_packed(spark, path, plain, texts)
+    # Made up: one is spelled like a control token, the others only nearly; no text here holds a combining mark.
+    check_packed(spark, path, plain, ["end <|ENDOFTEXT|> Not <|EndOfText|>. THE", "the <|endoftext|> x<|StartOfText|>y The", "A<|B"])
+
+
+def check_packed(spark, path, plain, texts):
+    pieces = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, length=256).collect()
     for i, text in enumerate(texts):
         own = sorted((p for p in pieces if p.doc_id == i), key=lambda p: p.start)
         ids = np.frombuffer(b"".join(p.ids for p in own), "<u4").tolist()
