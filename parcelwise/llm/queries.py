@@ -7,11 +7,13 @@ returns (spans, ids, texts) in columns that are easy to compare.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import mixing, near_duplicates, neighbours, packing, quality, secret_scan, sharding, toxicity
+from parcelwise.llm import mixing, near_duplicates, neighbours, packing, quality, secret_scan, sharding, token_files, toxicity
+from parcelwise.session import shared_dir
 from parcelwise.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -72,3 +74,10 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(known), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each document's ids lie among all ids in token files, and their checksum, as read back from the files."""
+    path = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
