@@ -62,8 +62,11 @@ def train_dictionary(docs: DataFrame, tokenizer: str, closing: int, size: int =
             data = b"".join(ids)[-size:]  # Too few texts to train on serve as they are.
         yield pa.RecordBatch.from_arrays([pa.array([data])], ["data"])
 
-    short = docs.select("doc_id", "text").where(F.octet_length("text").between(1, longest))
-    chosen = short.orderBy(F.xxhash64("doc_id", "text")).limit(sample).select("text")
+    short = docs.select("text").where(F.octet_length("text").between(1, longest))
+    # Of a large table only about twice the sample is sorted.
+    every = max(1, short.count() // (2 * sample))
+    drawn = short.withColumn("place", F.xxhash64(F.monotonically_increasing_id())).where(F.col("place") % every == 0)
+    chosen = drawn.orderBy("place").limit(sample).select("text")
     found = chosen.coalesce(1).mapInArrow(train, "data binary").first()
     return bytes(found.data) if found else b""
 
