@@ -12,9 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import mixing, near_duplicates, neighbours, packing, quality, secret_scan, sharding, token_files, toxicity
+from parcelwise.llm import mixing, near_duplicates, neighbours, packing, quality, ranked_search, secret_scan, sharding, token_files, toxicity
 from parcelwise.session import shared_dir
-from parcelwise.sources.tables import read_table
+from parcelwise.sources.tables import read_table, staged
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -81,3 +81,9 @@ def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     path = f"{shared_dir(spark)}/tokens-{uuid.uuid4().hex}"
     token_files.write_tokens(read_table(spark, data_dir, "documents"), path, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER))
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    index = staged(ranked_search.build_index(read_table(spark, data_dir, "documents")))
+    return ranked_search.search(index, read_table(spark, data_dir, "benchmark"), k=50)
