@@ -9,9 +9,11 @@ links connect. No linked pair is missed:
    a table of fixed size. Two sets that link must share one of their first few
    shingles in that order. Documents that share such a shingle and have sizes
    that can link meet in a tile (shingle, size band).
-3. In each tile every set is compared with one pivot. What these links connect
-   is one group already; only sets of different groups in the same tile are
-   then compared with each other. A tile of thousands of near copies so costs
+3. In each tile every set is compared with one pivot: the set whose shingles are
+   the most common, as the copies that were changed least are closest to all
+   others. What these links connect is one group already; only sets of different
+   groups in the same tile are then compared with each other, and of their links
+   one for each two groups is kept. A tile of thousands of near copies so costs
    one comparison for each, not one for each pair.
 4. A comparison first takes hashed bitmaps of the sets: bits that differ bound
    the overlap from above. Only for pairs that pass are the shingles themselves
@@ -43,11 +45,13 @@ BUCKETS = 1 << 20
 _PART = 1 << 14
 _MEMBER_BITS = 1 << 24
 _BAND = 1.25
+_SLICE = 1 << 20
+_REMEMBERED = 200_000
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
     """Slices of a batch: first row, shingle sets, and an id for each set (0 if empty)."""
-    for low, _, data, offsets in text_slices(batch.column("text")):
+    for low, _, data, offsets in text_slices(batch.column("text"), _SLICE):
         sets = shingle_sets(find_words(data, offsets), width)
         sizes = np.array([len(s) for s in sets])
         ends = np.cumsum(sizes)
@@ -106,36 +110,46 @@ def _rare_shingles(docs: DataFrame, counts: np.ndarray, width: int, percent: int
         common, seen = held.value, set()
         for batch in batches:
             for _, sets, ids in _sets(batch, width):
-                out, owners, sizes = [], [], []
+                out, owners, sizes, central = [], [], [], []
+                if len(seen) > _REMEMBERED:  # Sets met again later are only told apart by the shuffle.
+                    seen.clear()
                 for shingles, set_id in zip(sets, ids.view(np.int64).tolist()):
                     n = len(shingles)
                     if not n or set_id in seen:
                         continue
                     seen.add(set_id)
                     k = n - (percent * n + 99) // 100 + 1
-                    order = common[shingles % BUCKETS].astype(np.uint64) << np.uint64(40) | shingles >> np.uint64(24)
+                    times = common[shingles % BUCKETS]
+                    order = times.astype(np.uint64) << np.uint64(40) | shingles >> np.uint64(24)
                     out.append(np.sort(np.partition(order, k - 1)[:k] if k < n else order))
                     owners.append(set_id)
                     sizes.append(n)
+                    central.append(np.log2(np.maximum(times, 1)).mean())
                 if out:
                     times = [len(x) for x in out]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(np.array(owners, np.int64), times)),
                          pa.array(np.repeat(np.array(sizes, np.int32), times)),
-                         pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in times]))], ["shingle", "set_id", "size", "place"])
+                         pa.array(np.concatenate([np.arange(n, dtype=np.int32) for n in times])),
+                         pa.array(np.repeat(np.array(central, np.float32), times))], ["shingle", "set_id", "size", "place", "central"])
 
-    return docs.select("text").mapInArrow(choose, "shingle long, set_id long, size int, place int")
+    # Narrow rows: these are the most that any step shuffles.
+    about = "shiftleft(cast(4 * central as long), 56) | shiftleft(cast(size as long), 28) | place"
+    return (docs.select("text").mapInArrow(choose, "shingle long, set_id long, size int, place int, central float")
+            .select("shingle", "set_id", F.expr(about).alias("about")))
 
 
 def _tiles(rare: DataFrame, percent: int) -> DataFrame:
     """Sets that share a rare shingle, in the tile of their size band and, for larger partners, of the next."""
     w = Window.partitionBy("shingle")
+    number = lambda shift, bits: F.expr(f"cast(shiftright(about, {shift}) & {(1 << bits) - 1} as int)")
     shared = (rare.withColumns({"low": F.min("set_id").over(w), "high": F.max("set_id").over(w)})
-              .where("low <> high").select("shingle", "set_id", "size", "place"))
+              .where("low <> high")
+              .select("shingle", "set_id", number(28, 28).alias("size"), number(0, 28).alias("place"), number(56, 7).alias("central")))
     step = np.log(100 / percent) if percent < 100 else np.log(_BAND)
     band = F.floor(F.log(F.col("size")) / F.lit(float(step)) + 1e-9).cast("int")
     return (shared.withColumn("own", band)
-            .select("shingle", "set_id", "size", "place", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
+            .select("shingle", "set_id", "size", "place", "central", "own", F.explode(F.array("own", F.col("own") + 1)).alias("band"))
             .withColumn("home", F.expr("own = band")).drop("own").distinct())
 
 
@@ -181,6 +195,8 @@ def _described_sets(docs: DataFrame, members: np.ndarray, width: int, describe:
                     if (set_id := int(ids.view(np.int64)[i])) not in seen:
                         seen.add(set_id)
                         rows.append((set_id, len(sets[i]), describe(sets[i])))
+                if len(seen) > _REMEMBERED:
+                    seen.clear()
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["set_id", "n", "data"])
 
@@ -223,7 +239,7 @@ def _pair(one: str, other: str) -> list:
 
 
 def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(node, component)`` for every set that links with another."""
+    """``(set_id, component)`` for every set that links with another."""
     # Where two sets meet for the first time, what is left of the smaller rest bounds their overlap.
     fits = (f"(100 + {percent}) * least(one.size - one.place, other.size - other.place) >= {percent} * (one.size + other.size) "
             f"and 100 * least(one.size, other.size) >= {percent} * greatest(one.size, other.size)")
@@ -232,11 +248,11 @@ def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) ->
 
     w = Window.partitionBy("shingle", "band")
     with_pivot = tiles.select(F.struct("set_id", "size", "place").alias("one"),
-                              F.min(F.expr("if(home, struct(set_id, size, place), null)")).over(w).alias("other"))
+                              F.max(F.expr("if(home, struct(central, set_id, size, place), null)")).over(w).alias("other"))
     pivots = staged(with_pivot.where(f"one.set_id <> other.set_id and {fits}").select(_pair("one.set_id", "other.set_id")).distinct())
     links = staged(_linked(pivots, bitmaps, docs, width, percent))
 
-    known = connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component")
+    known = staged(connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component"))
     rows = tiles.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     largest = (rows.groupBy("shingle", "band", "component").agg(F.count("*").alias("n"), F.max("home").alias("home"))
                .groupBy("shingle", "band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
@@ -249,7 +265,14 @@ def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) ->
                f"and (one.home or other.home) and (other.component = other.largest or one.set_id < other.set_id) "
                f"and {fits}"))
     rest = rest.select(_pair("one.set_id", "other.set_id")).distinct().join(pivots, ["a", "b"], "left_anti")
-    return connected_components(links.unionByName(_linked(rest, bitmaps, docs, width, percent)), "a", "b")
+    between = _linked(rest, bitmaps, docs, width, percent)
+    for end in ("a", "b"):
+        own = known.select(F.col("set_id").alias(end), F.col("component").alias("own"))
+        between = between.join(own, end, "left").withColumn(end, F.coalesce("own", end)).drop("own")
+    united = connected_components(between.distinct(), "a", "b")
+    first = known.withColumnRenamed("component", "node").join(united, "node", "left")
+    alone = united.join(known, F.col("node") == F.col("set_id"), "left_anti").select(F.col("node").alias("set_id"), "component")
+    return first.select("set_id", F.coalesce("component", "node").alias("component")).unionByName(alone)
 
 
 def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -260,7 +283,7 @@ def near_copy_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     docs = docs.select("doc_id", "text")
     summaries = staged(_summaries(docs, width))
-    groups = _groups(docs, summaries, width, percent).withColumnRenamed("node", "set_id")
+    groups = _groups(docs, summaries, width, percent)
     rows = summaries.where("part is null").select("doc_id", "set_id", "n_shingles")
     sets = (rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
             .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))

@@ -40,7 +40,7 @@ N_FEATURES = 64 + 5
 def features(column: pa.Array) -> np.ndarray:
     """One row of ``N_FEATURES`` numbers for each text."""
     out = [np.zeros((0, N_FEATURES), np.float32)]
-    for _, _, data, offsets in text_slices(column):
+    for _, _, data, offsets in text_slices(column, 1 << 20):
         n = len(offsets) - 1
         words = find_words(data, offsets)
         kinds = _KIND[data].astype(np.int64)

@@ -96,8 +96,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Rows ``[low, high)`` of a string column with their bytes and offsets, a few MB at a time. Null is empty."""
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Rows ``[low, high)`` of a string column with their bytes and offsets, about ``size`` bytes at a time. Null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.fill_null("").cast(pa.large_binary())
@@ -106,7 +106,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(held, np.uint8) if held is not None else np.zeros(0, np.uint8)
     low = 0
     while low < len(column):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         high = min(high, len(column))
         yield low, high, data[offsets[low]:offsets[high]], offsets[low:high + 1] - offsets[low]
         low = high
