@@ -1,10 +1,10 @@
-"""Dated lookups, change points, day sequences and running totals."""
+"""Day sequences, change points and dated lookups."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwise.functions.dates import OPEN_END
@@ -44,15 +44,15 @@ def change_points(df: DataFrame, date_col: str, value_col: str, start: str = "de
     )
 
 
-def running_total(df: DataFrame, keys: Sequence[str], order: str, value: str, out: str) -> DataFrame:
-    """Cumulative sum of ``value`` per key in ``order``, including the current row."""
-    w = (Window.partitionBy(*keys).orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn(out, F.sum(value).over(w))
+def value_by_day(history: DataFrame, rows: DataFrame, day: str, values: Sequence[str], start: str = "desde") -> DataFrame:
+    """``day`` and ``values`` for each distinct day in ``rows``: what held since the latest ``start`` up to it.
 
-
-def interval_pairs_overlap(lo1: Column, hi1: Column, lo2: Column, hi2: Column) -> Column:
-    """Inclusive intervals share a day; a null end is open."""
-    return (F.coalesce(hi2, F.lit(OPEN_END).cast("date")) >= lo1) & (
-        F.coalesce(hi1, F.lit(OPEN_END).cast("date")) >= lo2
-    )
+    ``history`` has one row per change, as :func:`change_points` gives, and no
+    gaps. Changes and days are put in one order, so no day is compared with every
+    interval; both are bounded by the calendar.
+    """
+    held = F.struct(*values)
+    changes = history.select(F.col(start).alias(day), held.alias("__held"))
+    asked = rows.where(F.col(day).isNotNull()).select(day).distinct().select(day, F.lit(None).cast(changes.schema["__held"].dataType).alias("__held"))
+    days = changes.unionByName(asked).groupBy(day).agg(F.max("__held").alias("__held"))
+    return days.select(day, F.last("__held", ignorenulls=True).over(Window.orderBy(day)).alias("__held")).select(day, "__held.*")

@@ -13,16 +13,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwise.functions.dates import yyyymmdd
 from parcelwise.functions.logic import first_match, in_set, is_
 from parcelwise.functions.logic import nz
 from parcelwise.operators.ranking import best_row
-from parcelwise.operators.temporal import change_points
+from parcelwise.operators.temporal import change_points, value_by_day
+from parcelwise.plans import fleet
 from parcelwise.plans import routes as rt
-from parcelwise.sources.tables import Lakehouse, read_table
+from parcelwise.plans.sla import data_calendar, holidays_frame, working_day_index
+from parcelwise.sources.tables import Lakehouse, read_table, staged
 
 
 @dataclass(frozen=True)
@@ -87,11 +89,9 @@ def driver_days(headers: DataFrame, enriched_routes: DataFrame, rules: PayRules
 def guaranteed_pay(days: DataFrame, history: DataFrame, rules: PayRules = PAY) -> DataFrame:
     """Daily minimum plus unit pay above the threshold, at the rate in force that day.
 
-    The history holds one row per rate change, so it is broadcast and matched
-    by range; intervals never overlap, so each day finds at most one rate.
+    The rate of each distinct day is found first, so driver days join by date.
     """
-    h = F.broadcast(history.select("desde", "hasta", "tarifa", "unidad", "minimo"))
-    j = days.join(h, (days.fecha >= h.desde) & (days.fecha <= h.hasta), "left")
+    j = days.join(F.broadcast(value_by_day(history, days, "fecha", ["tarifa", "unidad", "minimo"])), "fecha", "left")
     over = F.col("entregadas") - F.lit(rules.minimum_units)
     extra = F.when(over > 0, over).when(over <= 0, F.lit(0))  # no count, no pay
     return j.select("fuente", "legajo_nro", "fecha", "sucursal", "entregadas", "tarifa",
@@ -120,11 +120,11 @@ def manifest_attendance(headers: DataFrame, staff: DataFrame, rules: AttendanceR
         F.first("apellido_y_nombre").alias("apellido_y_nombre"),
         F.first("empresa").alias("empresa"),
         F.sum(nz("entregadas") + nz("devueltas")).cast("long").alias("piezas"),
-        F.max("productividad").alias("__pmax"),
+        F.max(scaled_productivity("productividad")).alias("productividad"),
     )
     clave = F.concat(F.col("legajo_nro"), F.lit("_"), yyyymmdd("fecha"), F.lit("_U3_"), F.col("sucursal"))
     return g.select("legajo_nro", "fecha", "sucursal", "apellido_y_nombre", "empresa", clave.alias("clave"),
-                    "piezas", scaled_productivity("__pmax").alias("productividad"))
+                    "piezas", "productividad")
 
 
 def attendance_points(piezas: Column, prod: Column) -> Column:
@@ -157,6 +157,48 @@ def attendance_ranking(manifests: DataFrame, dispatch: DataFrame, headers: DataF
     return best.select("persona", "fecha", "sucursal", "puntos", "fuente", "piezas", "productividad")
 
 
+def attendance_gaps(ranking: DataFrame, calendar: DataFrame, as_of: str = ATTENDANCE.as_of) -> DataFrame:
+    """Each person's runs of working days without attendance, the one still open included.
+
+    Working days are numbered along the calendar, so a gap is the difference of two
+    numbers and no missing day is ever written out. ``calendar`` has a row for
+    each day (``fecha``, ``habil``) from the first attendance to ``as_of``. Plates
+    without a known driver are no persons and drop out.
+    """
+    last = F.lit(as_of).cast("date")
+    attended = ranking.where((F.col("fecha") <= last) & ~F.col("persona").startswith("PATENTE: ")).select("persona", "fecha").distinct()
+    following = F.lead("fecha").over(Window.partitionBy("persona").orderBy("fecha"))
+    spans = attended.withColumn("siguiente", following).withColumn("hasta_dia", F.coalesce(F.date_sub("siguiente", 1), last))
+    numbers = working_day_index(calendar)
+    workday = numbers.groupBy("h").agg(F.min("fecha").alias("dia"))
+    for date, number in (("fecha", "antes"), ("hasta_dia", "al_final")):
+        spans = spans.join(F.broadcast(numbers.select(F.col("fecha").alias(date), F.col("h").alias(number))), date)
+    gaps = spans.where("al_final > antes").withColumn("primero", F.col("antes") + 1)
+    for number, date in (("primero", "desde"), ("al_final", "hasta")):
+        gaps = gaps.join(F.broadcast(workday.select(F.col("h").alias(number), F.col("dia").alias(date))), number)
+    return gaps.select("persona", "desde", "hasta", (F.col("al_final") - F.col("antes")).cast("long").alias("dias"),
+                       F.col("siguiente").isNull().alias("abierta"))
+
+
+def expired_document_workdays(ranking: DataFrame, requirements: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Days on which staff worked while a mandatory driver document of theirs was missing or had expired.
+
+    A renewal replaces earlier documents of its kind, and a document covers its
+    last day. Each staff number keeps a short sorted list of expiry dates (one for each
+    kind of document), which is searched for every day worked.
+    """
+    owners = drivers.where("legajo is not null").select("clave", "legajo")
+    latest = (requirements.where((F.col("entidad") == fleet.DRIVERS) & (F.col("obligatorio") == "TRUE")).join(owners, "clave")
+              .groupBy("legajo", "descripcion_documentacion").agg(F.max("fecha_vto").alias("fecha_vto")))
+    held = latest.groupBy(F.col("legajo").alias("persona")).agg(
+        F.sort_array(F.collect_list("fecha_vto")).alias("vencimientos"), F.count_if(F.col("fecha_vto").isNull()).alias("faltantes"))
+    expired = F.filter("vencimientos", lambda day: day < F.col("fecha"))
+    return (ranking.select("persona", "fecha", "sucursal").join(held, "persona").withColumn("vencidos", expired)
+            .select("persona", "fecha", "sucursal", (F.size("vencidos") + F.col("faltantes")).alias("descubiertos"),
+                    F.get("vencidos", F.lit(0)).alias("vencido_desde"))
+            .where("descubiertos > 0"))
+
+
 # ----------------------------------------------------------------------------
 # Jobs over a folder of raw extracts
 # ----------------------------------------------------------------------------
@@ -176,8 +218,23 @@ def manifest_attendance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lakehouse.for_session(spark).replace(out, "bronze", "manifest_attendance")
 
 
-def attendance_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = read_table(spark, data_dir, "trip_headers")
     manifests = manifest_attendance(headers, read_table(spark, data_dir, "staff_jobs"))
-    out = attendance_ranking(manifests, rt._attendance(spark, data_dir), headers)
-    return Lakehouse.for_session(spark).replace(out, "gold", "attendance_ranking")
+    return attendance_ranking(manifests, rt._attendance(spark, data_dir), headers)
+
+
+def attendance_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Lakehouse.for_session(spark).replace(_ranking(spark, data_dir), "gold", "attendance_ranking")
+
+
+def attendance_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranking = staged(_ranking(spark, data_dir))
+    today = spark.range(1).select(F.lit(ATTENDANCE.as_of).cast("date").alias("fecha"))
+    calendar = data_calendar(ranking.select("fecha").unionByName(today), holidays_frame(spark), "fecha")
+    return attendance_gaps(ranking, calendar)
+
+
+def expired_document_workdays_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, drivers, _ = fleet._masters(spark, data_dir)
+    return expired_document_workdays(_ranking(spark, data_dir), fleet._requirements(spark, data_dir), drivers)

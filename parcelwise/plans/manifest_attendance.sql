@@ -14,7 +14,7 @@ ma AS (
     any_value(st.empresa) AS empresa,
     m.legajo_nro || '_' || strftime(m.fecha_caratula, '%Y%m%d') || '_U3_' || m.prov_codigo AS clave,
     CAST(sum(COALESCE(m.entregadas, 0) + COALESCE(m.devueltas, 0)) AS BIGINT) AS piezas,
-    CASE WHEN max(m.productividad) > 1 THEN max(m.productividad) / 100 ELSE max(m.productividad) END AS productividad
+    max(CASE WHEN m.productividad > 1 THEN m.productividad / 100 ELSE m.productividad END) AS productividad
   FROM m JOIN st ON m.legajo_nro = st.legajo_nro
   WHERE st.empresa IS NULL OR st.empresa NOT IN ('SIN DATO', 'MONOTRIBUTISTA')
   GROUP BY 1, 2, 3

@@ -19,7 +19,7 @@ from parcelwise.functions.dates import (
 )
 from parcelwise.functions.logic import first_match, in_set, is_
 from parcelwise.operators.ranking import best_row
-from parcelwise.operators.temporal import day_sequence, running_total
+from parcelwise.operators.temporal import day_sequence
 from parcelwise.sources.tables import Lakehouse, read_table
 
 # Public holidays that the reporting calendar excludes from working days.
