@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.sources.history import compact, first_load, reload_window
+from parcelwise.sources.history import compact, first_load, reload_by_column, reload_window, write_by_date
 from parcelwise.sources.tables import Lakehouse, path_exists, read_table
 
 DATE_COL = "fecha_caratula"
+SETTLED_COL = "fecha_liquidacion"
 
 
 def settlement_extract(lake: Lakehouse, headers: DataFrame, parcels: DataFrame,
@@ -42,6 +43,13 @@ def rolling_load(spark: SparkSession, source: DataFrame, target: str, as_of: str
     return compact(spark, target, date_col, compact_rows, dates=window_dates)
 
 
+def settlement_load(spark: SparkSession, source: DataFrame, target: str, as_of: str, loaded_at: str, days: int = 30) -> DataFrame:
+    """First load when the target is absent, else replace what was settled in the last days, whatever its manifest date."""
+    if not path_exists(spark, target):
+        return first_load(spark, source, target, DATE_COL, loaded_at)
+    return reload_by_column(spark, source, target, DATE_COL, SETTLED_COL, days, as_of, loaded_at)
+
+
 # ----------------------------------------------------------------------------
 # Jobs over a folder of raw extracts
 # ----------------------------------------------------------------------------
@@ -65,6 +73,20 @@ def rolling_history_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def settlement_history_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two runs for headers and parcel lines: what was known on 2026-08-31, then a 30-day reload as of 2026-09-30."""
+    lake = Lakehouse.for_session(spark)
+    first, second = "2026-08-31", "2026-09-30"
+    until = lambda c: F.col(c) <= F.lit(first).cast("date")
+    out = None
+    for table in ("trip_headers", "trip_parcels"):
+        source, target = read_table(spark, data_dir, table), lake.path("history", f"{table}_by_settlement")
+        known = source.where(until(DATE_COL) & (F.col(SETTLED_COL).isNull() | until(SETTLED_COL)))
+        settlement_load(spark, known, target, first, f"{first} 23:00:00")
+        out = settlement_load(spark, source, target, second, f"{second} 23:00:00").select(*source.columns, "fecha_carga")
+    return out
+
+
 def history_first_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.for_session(spark)
     src = read_table(spark, data_dir, "trip_parcels")
@@ -72,9 +94,9 @@ def history_first_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the parcel lines as a history table (one small file per manifest day) and compact it."""
+    """Take the parcel lines as a history table, kept by manifest day, and compact it."""
     lake = Lakehouse.for_session(spark)
     src = read_table(spark, data_dir, "trip_parcels")
     target = lake.path("history", "trip_parcels_compaction")
-    src.write.mode("overwrite").partitionBy(DATE_COL).parquet(target)
+    write_by_date(src, target, DATE_COL, "overwrite")
     return compact(spark, target, DATE_COL, 1_000_000).select(*src.columns)

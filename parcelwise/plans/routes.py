@@ -257,15 +257,19 @@ def unmatched_routes(enriched: DataFrame, card: DataFrame) -> DataFrame:
     return u.select("route_id", "fecha", "patente", "sucursal", "zona", "turno", motivo.alias("motivo"))
 
 
-def route_settlement(matched: DataFrame, rules: RouteRules = RULES) -> DataFrame:
-    """Payable verdict, rate by vehicle class, rescue scaling, employee factor, unvisited count."""
-    one = best_row(matched, ["route_id", "legajo_nro", "envios_entregados"], [
+def settled_routes(matched: DataFrame) -> DataFrame:
+    """The matched row that settles each route, driver and delivery count, with all its columns."""
+    return best_row(matched, ["route_id", "legajo_nro", "envios_entregados"], [
         F.col("vigencia").desc_nulls_last(), *[F.col(x).desc_nulls_last() for x in RATE_COLUMNS],
         F.col("fecha").desc_nulls_last(), F.col("patente").asc_nulls_last(), F.col("sucursal").asc_nulls_last(),
         F.col("clase").asc_nulls_last(), F.col("no_visitado").asc_nulls_last(),
         F.col("envios_despachados").asc_nulls_last(), F.col("tipo_ruta").asc_nulls_last(),
         F.col("empresa").asc_nulls_last(),
     ])
+
+
+def priced(routes: DataFrame, rules: RouteRules = RULES) -> DataFrame:
+    """Payable verdict, rate by vehicle class and amount of each route, from the rates on its row."""
     nv = F.col("no_visitado")
     bajo = F.coalesce(nv > rules.low_performance_pct, F.lit(False))
     rescue = is_("tipo_ruta", rules.rescue_type)
@@ -291,14 +295,38 @@ def route_settlement(matched: DataFrame, rules: RouteRules = RULES) -> DataFrame
         .otherwise(F.col("tarifa") * factor)
     )
     monto = F.when(is_("empresa", rules.employee_company), monto * F.lit(rules.employee_factor)).otherwise(monto)
-    return (
-        one.withColumn("bajo_rendimiento", bajo).withColumn("paga", paga).withColumn("tarifa", tarifa)
-        .withColumn("monto", monto)
-        .withColumn("no_visitados",
-                    F.bround(nv * F.col("envios_despachados") / 100).cast("long"))
-        .select("route_id", "legajo_nro", "envios_entregados", "fecha", "sucursal", "patente", "clase",
-                "tipo_ruta", "no_visitado", "bajo_rendimiento", "paga", "tarifa", "monto", "no_visitados")
-    )
+    return (routes.withColumn("bajo_rendimiento", bajo).withColumn("paga", paga).withColumn("tarifa", tarifa)
+            .withColumn("monto", monto))
+
+
+def route_settlement(matched: DataFrame, rules: RouteRules = RULES) -> DataFrame:
+    """Payable verdict, rate by vehicle class, rescue scaling, employee factor, unvisited count."""
+    unvisited = F.bround(F.col("no_visitado") * F.col("envios_despachados") / 100).cast("long")
+    return priced(settled_routes(matched), rules).select(
+        "route_id", "legajo_nro", "envios_entregados", "fecha", "sucursal", "patente", "clase", "tipo_ruta", "no_visitado",
+        "bajo_rendimiento", "paga", "tarifa", "monto", unvisited.alias("no_visitados"))
+
+
+def rate_change_impact(matched: DataFrame, card: DataFrame, since: str = "2026-04-01", old_day: str = "2026-03-31",
+                       rules: RouteRules = RULES) -> DataFrame:
+    """What the routes settled since a rate change cost more than on the card of ``old_day``, by branch and month.
+
+    Every route keeps its own date for all other rules; only its rates and the
+    highest priced zone come from the old card. Routes without a rate on both
+    cards, or without an amount, are counted but not compared.
+    """
+    settled = settled_routes(matched).where(F.col("fecha") >= F.lit(since).cast("date"))
+    place = ["sucursal", "zona", "turno"]
+    # The rate search runs on the distinct places of the routes, all priced on the old day.
+    asked = settled.select(*place).distinct().withColumn("fecha", F.lit(old_day).cast("date"))
+    old = _best_rates(asked, card).select(*place, *RATE_COLUMNS, F.lit(True).alias("con_tarifa"))
+    now = priced(settled, rules).withColumnRenamed("monto", "nuevo").drop(*RATE_COLUMNS)
+    both = priced(now.join(old, place, "left"), rules)
+    compared = F.col("con_tarifa") & F.col("nuevo").isNotNull() & F.col("monto").isNotNull()
+    total = lambda c: F.coalesce(F.sum(F.when(compared, F.col(c))), F.lit(0.0))
+    return (both.groupBy("sucursal", yyyymm("fecha").alias("mes"))
+            .agg(F.count("*").alias("rutas"), F.count_if(compared).alias("comparables"), total("nuevo").alias("monto_nuevo"), total("monto").alias("monto_viejo"))
+            .withColumn("diferencia", F.col("monto_nuevo") - F.col("monto_viejo")))
 
 
 def unused_vehicle_requests(report: DataFrame) -> DataFrame:
@@ -453,6 +481,11 @@ def route_settlement_export_job(spark: SparkSession, data_dir: str) -> DataFrame
     return rows
 
 
+def rate_change_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    card = _card(spark, data_dir)
+    return rate_change_impact(route_rate_match(_operations(spark, data_dir), card), card)
+
+
 def route_settlement_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route settlement without publishing it."""
     return _settlement(spark, data_dir)

@@ -80,7 +80,8 @@ class Lakehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(layer, name))
-        return self.read(layer, name).select(*df.columns)
+        # With its schema given, an empty table can be read and partition columns keep their types.
+        return self.spark.read.schema(df.schema).parquet(self.path(layer, name)).select(*df.columns)
 
     def replace_mapped(self, df: DataFrame, layer: str, name: str, mapping: dict[str, str],
                        schema: StructType | None = None, create: bool = True) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelwise.plans import history as hi
-from parcelwise.sources.history import EmptyWindowError, compact, files_per_partition, first_load, reload_window
+from parcelwise.sources.history import (
+    EmptyWindowError, compact, files_per_partition, first_load, read_history, reload_by_column, reload_window,
+)
 from parcelwise.sources.tables import read_table
 
 
@@ -94,3 +96,39 @@ def test_first_load_copies_once(spark, sf_dir, lake_conf):
     src = read_table(spark, sf_dir, "trip_parcels")
     assert a.count() == src.count()
     assert a.columns == src.columns + ["fecha_carga"]
+
+
+def test_reload_by_settlement_touches_only_its_dates(spark):
+    target = tempfile.mkdtemp(prefix="pw-hist-", dir="/tmp") + "/h"
+    day = lambda n, month=8: dt.date(2026, month, n)
+    old = [(1, day(1), day(2)), (2, day(1), None), (3, day(2), day(3)), (4, day(3), day(30)), (5, day(4), day(31)), (5, day(4), day(31))]
+    frame = lambda some: spark.createDataFrame(some, "id long, made date, settled date")
+    first_load(spark, frame(old), target, "made", "2026-08-31 23:00:00")
+    files = lambda d: {r.f for r in spark.read.parquet(target).where(F.col("made") == d).selectExpr("input_file_name() as f").distinct().collect()}
+    untouched = {d: files(d) for d in (day(1), day(3))}
+    # Line 5 is gone, line 3 was settled again, 6 is new and comes twice, 7 lies outside the window.
+    newer = frame([(2, day(1), None), (3, day(2), day(5, 9)), (6, day(20), day(1, 9)), (6, day(20), day(1, 9)), (7, day(21), day(29))])
+    reload = lambda source: reload_by_column(spark, source, target, "made", "settled", 30, "2026-09-30", "2026-09-30 23:00:00")
+    expected = Counter({(1, day(1), day(2), 31): 1, (2, day(1), None, 31): 1, (3, day(2), day(3), 31): 1, (4, day(3), day(30), 31): 1,
+                        (3, day(2), day(5, 9), 30): 1, (6, day(20), day(1, 9), 30): 2})
+    for _ in range(2):
+        out = reload(newer)
+        assert rows(out.select("id", "made", "settled", F.day("fecha_carga"))) == expected
+        assert untouched == {d: files(d) for d in untouched}
+    with pytest.raises(EmptyWindowError):
+        reload(frame(old[:2]))
+    assert rows(read_history(spark, target).select("id", "made", "settled", F.day("fecha_carga"))) == expected
+
+
+def test_settlement_history_of_parcel_lines(spark, small_dir, lake_conf):
+    out = hi.settlement_history_reload_job(spark, small_dir)
+    lines = read_table(spark, small_dir, "trip_parcels")
+    first, start = dt.date(2026, 8, 31), dt.date(2026, 8, 31)
+    expected = Counter()
+    for r in lines.collect():
+        settled = r.fecha_liquidacion
+        if settled is not None and settled >= start:
+            expected[(*r, 30)] += 1
+        elif r.fecha_caratula <= first:
+            expected[(*r, 31)] += 1
+    assert rows(out.select(*lines.columns, F.day("fecha_carga"))) == expected
