@@ -5,20 +5,24 @@ Spark's state store (update mode) and upserts the changed keys into a
 changelog table with ``foreachBatch``. Every micro-batch is written to its own
 ``batch_id`` partition with dynamic partition overwrite, so a batch replayed
 after a failure replaces its own output: a restart from the checkpoint resumes
-without double counting. The current table is the latest changelog row per
-key.
+without double counting.
+
+The current table is the latest row per key. So that reading it does not take
+longer with every batch ever written, a snapshot of the table is taken from time
+to time. A reader takes the newest complete snapshot and the batches after it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.functions.dates import descending_time_key
 from parcelwise.plans.claims import status_rank
 from parcelwise.functions.text import parse_money
+from parcelwise.operators.ranking import best_row
 from parcelwise.sources.tables import Lakehouse, is_folder
 
 
@@ -29,9 +33,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 def feed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """A raw extract read as a file stream.
 
-    A table that is a folder delivers its part files, a single file those of
-    ``data_dir`` named like the table. All new files make one batch unless
-    ``files_per_trigger`` limits them.
+    A table that is a folder delivers its part files, a single file itself. All
+    new files make one batch unless ``files_per_trigger`` limits them.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
@@ -40,24 +43,52 @@ def feed(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int |
         stream = stream.option("maxFilesPerTrigger", files_per_trigger)
     if is_folder(spark, path):
         return stream.parquet(path)
-    return stream.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def upsert_changelog(table_path: str):
-    """A ``foreachBatch`` writer appending each batch's updated keys to its own partition."""
+    """A ``foreachBatch`` writer that keeps each batch's updated keys in a partition of their own."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(table_path))
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{table_path}/changes"))
 
     return write
 
 
+def last_snapshot(spark: SparkSession, table_path: str) -> int | None:
+    """The last batch that the newest complete snapshot holds, if there is a snapshot."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/snapshots/upto=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []
+    return max((int(f.getPath().getParent().getName().split("=")[1]) for f in found), default=None)
+
+
+def _latest(spark: SparkSession, table_path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key with its ``batch_id``, from the newest snapshot and the batches after it."""
+    rows = spark.read.parquet(f"{table_path}/changes")
+    upto = last_snapshot(spark, table_path)
+    if upto is not None:
+        snapshot = spark.read.parquet(f"{table_path}/snapshots/upto={upto}")
+        rows = rows.where(F.col("batch_id") > upto).unionByName(snapshot)
+    return best_row(rows, keys, [F.col("batch_id").desc()])
+
+
 def current_rows(spark: SparkSession, table_path: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The latest changelog row of every key (nulls in keys compare equal)."""
-    log = spark.read.parquet(table_path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") == 1).select(*columns)
+    """The latest row of every key (nulls in keys compare equal)."""
+    return _latest(spark, table_path, keys).select(*columns)
+
+
+def take_snapshot(spark: SparkSession, table_path: str, keys: Sequence[str], every: int = 20) -> None:
+    """Write the current table as a snapshot once ``every`` batches have come since the last one.
+
+    A snapshot counts only when it is complete, so one that was broken off is
+    ignored and written again. Call it between runs of the stream.
+    """
+    newest = spark.read.parquet(f"{table_path}/changes").agg(F.max("batch_id")).first()[0]
+    since = last_snapshot(spark, table_path)
+    if newest is not None and newest - (-1 if since is None else since) >= every:
+        (_latest(spark, table_path, keys).withColumn("batch_id", F.col("batch_id").cast("long"))
+         .write.mode("overwrite").parquet(f"{table_path}/snapshots/upto={newest}"))
 
 
 def run_to_end(stream: DataFrame, table_path: str, checkpoint: str) -> None:
@@ -122,27 +153,23 @@ def claim_latest(updates: DataFrame) -> DataFrame:
 # Jobs over a folder of raw extracts
 # ----------------------------------------------------------------------------
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
+def _updated(spark: SparkSession, stream: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """The table ``name`` after all that is new in the stream has been taken in."""
     lake = Lakehouse.for_session(spark)
-    return lake.path("silver", name), f"{lake.root}/_streams/{name}"
+    table = lake.path("silver", name)
+    run_to_end(stream, table, f"{lake.root}/_streams/{name}")
+    take_snapshot(spark, table, keys)
+    return current_rows(spark, table, keys, stream.columns)
 
 
 def checkpoint_stream_milestones_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ckpt = _paths(spark, "checkpoint_milestones")
-    run_to_end(checkpoint_milestones(feed(spark, data_dir, "checkpoints")), table, ckpt)
-    return current_rows(spark, table, ["gui_numero"],
-                        ["gui_numero", "primer_ge", "ultimo", "ultimo_codigo", "entrega", "eventos"])
+    return _updated(spark, checkpoint_milestones(feed(spark, data_dir, "checkpoints")), "checkpoint_milestones", ["gui_numero"])
 
 
 def route_stream_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ckpt = _paths(spark, "route_day_state")
-    run_to_end(route_day_state(feed(spark, data_dir, "route_runs")), table, ckpt)
-    state = current_rows(spark, table, ["fecha", "svc", "route_id"],
-                         ["fecha", "svc", "route_id", "despachados", "entregados", "km"])
-    return daily_totals(state)
+    routes = route_day_state(feed(spark, data_dir, "route_runs"))
+    return daily_totals(_updated(spark, routes, "route_day_state", ["fecha", "svc", "route_id"]))
 
 
 def claim_stream_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, ckpt = _paths(spark, "claim_status")
-    run_to_end(claim_latest(feed(spark, data_dir, "claim_updates")), table, ckpt)
-    return current_rows(spark, table, ["id_del_caso"], ["id_del_caso", "estado", "fecha_estado", "cambios", "valor"])
+    return _updated(spark, claim_latest(feed(spark, data_dir, "claim_updates")), "claim_status", ["id_del_caso"])

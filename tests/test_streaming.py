@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 import tempfile
 from collections import Counter
 
@@ -49,3 +50,29 @@ def test_folder_feed_resumes_with_late_and_repeated_rows(spark, tmp_path):
     assert current() == {1: (5, "DL", 9, 2), 2: (6, "GE", None, 1)}
     arrive((1, "GE", 3), (1, "DL", 9), (2, "DL", 8), (3, "PI", 1))
     assert current() == {1: (3, "DL", 9, 3), 2: (6, "DL", 8, 2), 3: (None, "PI", None, 1)}
+
+
+def test_a_read_touches_the_snapshot_and_newer_batches(spark, tmp_path):
+    table = f"{tmp_path}/table"
+
+    def arrive(batch, *rows):
+        feeds.upsert_changelog(table)(spark.createDataFrame(rows, "key long, value string"), batch)
+
+    def read():
+        return {r.key: r.value for r in feeds.current_rows(spark, table, ["key"], ["key", "value"]).collect()}
+
+    for batch in range(3):
+        arrive(batch, (1, f"a{batch}"), (None, f"n{batch}"), (10 + batch, "x"))
+    feeds.take_snapshot(spark, table, ["key"], every=4)
+    assert feeds.last_snapshot(spark, table) is None
+    feeds.take_snapshot(spark, table, ["key"], every=3)
+    expected = {1: "a2", None: "n2", 10: "x", 11: "x", 12: "x"}
+    assert feeds.last_snapshot(spark, table) == 2 and read() == expected
+    arrive(3, (1, "a3"))
+    arrive(3, (1, "b3"))  # A batch that is replayed after a failure replaces its own rows.
+    (tmp_path / "table" / "snapshots" / "upto=3").mkdir()  # A snapshot that was broken off.
+    assert read() == expected | {1: "b3"}
+    plan = feeds.current_rows(spark, table, ["key"], ["key", "value"])._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[isnotnull\(batch_id#\d+\), \(batch_id#\d+ > 2\)\]", plan)
+    feeds.take_snapshot(spark, table, ["key"], every=1)
+    assert feeds.last_snapshot(spark, table) == 3 and read() == expected | {1: "b3"}
