@@ -15,7 +15,11 @@ links connect. No linked pair is missed:
    groups in the same tile are then compared with each other, and of their links
    one for each two groups is kept. A tile of thousands of near copies so costs
    one comparison for each, not one for each pair.
-4. A comparison first takes hashed bitmaps of the sets: bits that differ bound
+4. In a large group of near copies all sets share most shingles, so sharing one says
+   little. But a set that does not link with the pivot can only link with sets that
+   differ from the pivot in some of the same shingles. There, partners are looked up
+   by the rarest shingles in which they differ from the pivot.
+5. A comparison first takes hashed bitmaps of the sets: bits that differ bound
    the overlap from above. Only for pairs that pass are the shingles themselves
    read again, and settled by intersecting them in sorted order.
 
@@ -45,6 +49,7 @@ BUCKETS = 1 << 20
 _PART = 1 << 14
 _MEMBER_BITS = 1 << 24
 _BAND = 1.25
+_FEW = 8
 _SLICE = 1 << 20
 _REMEMBERED = 200_000
 
@@ -234,6 +239,44 @@ def _linked(pairs: DataFrame, bitmaps: DataFrame, docs: DataFrame, width: int, p
     return both_sides(possible, sets).mapInArrow(do_link, "a long, b long")
 
 
+def _differing_alike(near: DataFrame, docs: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets near one pivot that can link although ``a`` does not link with the pivot.
+
+    ``near`` has ``pivot``, ``set_id`` and ``far``: whether the two don't link. Sets link
+    if at most a certain share of their shingles differ. With D(x) for the shingles in
+    which x differs from the pivot, a and b differ in ``|D(a)| + |D(b)| - 2 |D(a) & D(b)|``.
+    This bounds the overlap of D(a) and D(b) from below, and so how many of the
+    rarest shingles of each can be unknown to the other.
+    """
+    held = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = held.value
+        for t in batches:
+            out = [(np.zeros(0, np.uint64), 0, 0, False)]
+            for x, y, pivot, set_id, far in zip(t.column("x"), t.column("y"), *(t.column(c).to_pylist() for c in ("pivot", "set_id", "far"))):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                differ = np.setxor1d(x, y, assume_unique=True)
+                differ = differ[np.argsort(common[differ % BUCKETS].astype(np.uint64) << np.uint64(40) | differ >> np.uint64(24))]
+                shared = ((100 + percent) * len(differ) + (100 - percent) * (len(y) - len(x))) // (2 * (100 + percent)) + 1
+                out.append((differ[:len(differ) - shared + 1], pivot, set_id, False))
+                if far:
+                    shared = max(1, -(((100 - percent) * len(x) - percent * len(differ)) // percent))
+                    out.append((differ[:len(differ) - shared + 1], pivot, set_id, True))
+            shingles, *rest = zip(*out)
+            times = [len(s) for s in shingles]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), *(pa.array(np.repeat(np.array(r), times)) for r in rest)],
+                                             ["shingle", "pivot", "set_id", "far"])
+
+    own = _described_sets(docs, _members(near.select(F.explode(F.array("pivot", "set_id")).alias("set_id")).distinct()), width, np.ndarray.tobytes)
+    sets = staged(own).select("set_id", F.col("data").alias("x"))
+    both = near.join(sets, "set_id").join(sets.select(F.col("set_id").alias("pivot"), F.col("x").alias("y")), "pivot")
+    found = staged(both.mapInArrow(rarest, "shingle long, pivot long, set_id long, far boolean"))
+    a = found.where("far").select("pivot", "shingle", F.col("set_id").alias("a"))
+    b = found.where("not far").select("pivot", "shingle", F.col("set_id").alias("b"))
+    return a.join(b, ["pivot", "shingle"]).where("a <> b").select(_pair("a", "b")).distinct()
+
+
 def _pair(one: str, other: str) -> list:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
@@ -243,7 +286,8 @@ def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) ->
     # Where two sets meet for the first time, what is left of the smaller rest bounds their overlap.
     fits = (f"(100 + {percent}) * least(one.size - one.place, other.size - other.place) >= {percent} * (one.size + other.size) "
             f"and 100 * least(one.size, other.size) >= {percent} * greatest(one.size, other.size)")
-    tiles = staged(_tiles(_rare_shingles(docs, _bucket_counts(summaries), width, percent), percent))
+    counts = _bucket_counts(summaries)
+    tiles = staged(_tiles(_rare_shingles(docs, counts, width, percent), percent))
     bitmaps = staged(_described_sets(docs, _members(tiles), width, _bitmap))
 
     w = Window.partitionBy("shingle", "band")
@@ -254,17 +298,27 @@ def _groups(docs: DataFrame, summaries: DataFrame, width: int, percent: int) ->
 
     known = staged(connected_components(links, "a", "b").select(F.col("node").alias("set_id"), "component"))
     rows = tiles.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    largest = (rows.groupBy("shingle", "band", "component").agg(F.count("*").alias("n"), F.max("home").alias("home"))
-               .groupBy("shingle", "band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                               F.count("*").alias("groups"), F.max("home").alias("any_home"))
-               .where("groups > 1 and any_home").drop("groups", "any_home"))
+    top = F.max(F.expr("if(home, struct(central, set_id), null)")).alias("top")
+    largest = (rows.groupBy("shingle", "band", "component").agg(F.count("*").alias("n"), top)
+               .groupBy("shingle", "band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"), F.max("top").alias("top"),
+                                               F.max("n").alias("most"), (F.sum("n") - F.max("n")).alias("others"))
+               .where("groups > 1 and top is not null")
+               .select("shingle", "band", "largest", F.col("top.set_id").alias("pivot"), F.expr(f"others > {_FEW} and others < most").alias("alike")))
     undecided = staged(rows.join(largest, ["shingle", "band"]))
+    near = undecided.where("alike and set_id <> pivot").select("pivot", "set_id").distinct()
+    linked = links.select(F.explode(F.array(F.struct(F.col("a").alias("pivot"), F.col("b").alias("set_id")),
+                                            F.struct(F.col("b").alias("pivot"), F.col("a").alias("set_id")))).alias("l")).select("l.*", F.lit(False).alias("far"))
+    near = staged(near.join(linked, ["pivot", "set_id"], "left").withColumn("far", F.coalesce("far", F.lit(True))))
+    undecided = undecided.where("not alike")
     rest = undecided.where("component <> largest").alias("one").join(
         undecided.alias("other"),
         F.expr(f"one.shingle = other.shingle and one.band = other.band and one.component <> other.component "
                f"and (one.home or other.home) and (other.component = other.largest or one.set_id < other.set_id) "
                f"and {fits}"))
-    rest = rest.select(_pair("one.set_id", "other.set_id")).distinct().join(pivots, ["a", "b"], "left_anti")
+    rest = rest.select(_pair("one.set_id", "other.set_id"))
+    if not near.isEmpty():
+        rest = rest.unionByName(_differing_alike(near, docs, counts, width, percent))
+    rest = rest.distinct().join(pivots, ["a", "b"], "left_anti")
     between = _linked(rest, bitmaps, docs, width, percent)
     for end in ("a", "b"):
         own = known.select(F.col("set_id").alias(end), F.col("component").alias("own"))
