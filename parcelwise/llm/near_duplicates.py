@@ -253,28 +253,36 @@ def _differing_alike(near: DataFrame, docs: DataFrame, counts: np.ndarray, width
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = held.value
         for t in batches:
-            out = [(np.zeros(0, np.uint64), 0, 0, False)]
+            out = [(np.zeros(0, np.uint64), 0, 0, False, 0, 0)]
             for x, y, pivot, set_id, far in zip(t.column("x"), t.column("y"), *(t.column(c).to_pylist() for c in ("pivot", "set_id", "far"))):
                 x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
                 differ = np.setxor1d(x, y, assume_unique=True)
-                differ = differ[np.argsort(common[differ % BUCKETS].astype(np.uint64) << np.uint64(40) | differ >> np.uint64(24))]
-                shared = ((100 + percent) * len(differ) + (100 - percent) * (len(y) - len(x))) // (2 * (100 + percent)) + 1
-                out.append((differ[:len(differ) - shared + 1], pivot, set_id, False))
+                # The more sets have one of the pivot's shingles, the fewer differ in it.
+                times, most = common[differ % BUCKETS], common[y % BUCKETS].max()
+                times = np.where(np.isin(differ, y, assume_unique=True), most - times, times).astype(np.uint64)
+                differ = differ[np.argsort(times << np.uint64(40) | differ >> np.uint64(24))]
+                # What x shares of these with any partner, and with one that does not link with the pivot.
+                shared = max(1, -(((100 - percent) * len(x) - percent * len(differ)) // percent))
+                with_far = ((100 + percent) * len(differ) + (100 - percent) * (len(y) - len(x))) // (2 * (100 + percent)) + 1
+                out.append((differ[:len(differ) - max(shared, with_far) + 1], pivot, set_id, False, len(x), len(differ)))
                 if far:
-                    shared = max(1, -(((100 - percent) * len(x) - percent * len(differ)) // percent))
-                    out.append((differ[:len(differ) - shared + 1], pivot, set_id, True))
+                    out.append((differ[:len(differ) - shared + 1], pivot, set_id, True, len(x), len(differ)))
             shingles, *rest = zip(*out)
             times = [len(s) for s in shingles]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), *(pa.array(np.repeat(np.array(r), times)) for r in rest)],
-                                             ["shingle", "pivot", "set_id", "far"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(shingles).view(np.int64)), *(pa.array(np.repeat(np.array(r), times)) for r in rest),
+                                              pa.array(np.concatenate([np.arange(n) for n in times]))],
+                                             ["shingle", "pivot", "set_id", "far", "size", "differ", "place"])
 
     own = _described_sets(docs, _members(near.select(F.explode(F.array("pivot", "set_id")).alias("set_id")).distinct()), width, np.ndarray.tobytes)
     sets = staged(own).select("set_id", F.col("data").alias("x"))
     both = near.join(sets, "set_id").join(sets.select(F.col("set_id").alias("pivot"), F.col("x").alias("y")), "pivot")
-    found = staged(both.mapInArrow(rarest, "shingle long, pivot long, set_id long, far boolean"))
-    a = found.where("far").select("pivot", "shingle", F.col("set_id").alias("a"))
-    b = found.where("not far").select("pivot", "shingle", F.col("set_id").alias("b"))
-    return a.join(b, ["pivot", "shingle"]).where("a <> b").select(_pair("a", "b")).distinct()
+    found = staged(both.mapInArrow(rarest, "shingle long, pivot long, set_id long, far boolean, size long, differ long, place long"))
+    # Where two sets first differ alike, the rest of the shorter list bounds how much they do.
+    fits = (f"2 * {100 + percent} * least(one.differ - one.place, other.differ - other.place) "
+            f">= {100 + percent} * (one.differ + other.differ) - {100 - percent} * (one.size + other.size)")
+    pairs = found.where("far").alias("one").join(found.where("not far").alias("other"), F.expr(
+        f"one.pivot = other.pivot and one.shingle = other.shingle and one.set_id <> other.set_id and {fits}"))
+    return pairs.select(_pair("one.set_id", "other.set_id")).distinct()
 
 
 def _pair(one: str, other: str) -> list:
