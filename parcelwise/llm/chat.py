@@ -46,8 +46,7 @@ MEDIA = {
 
 def text_part(text: str) -> Column:
     """A list of one text part."""
-    return F.array(F.struct(F.lit("text").alias("kind"), F.col(text).alias("text"))).cast(
-        "array<struct<kind: string, text: string>>")
+    return F.array(F.struct(F.lit("text"), F.col(text), *[F.lit(None)] * 5)).cast(f"array<{PART}>")
 
 
 def flatten_parts(turns: DataFrame) -> DataFrame:
@@ -57,11 +56,6 @@ def flatten_parts(turns: DataFrame) -> DataFrame:
     an unknown kind count as text.
     """
     media = F.filter("parts", lambda p: p.kind.isin(*MEDIA))
-    fields = turns.schema["parts"].dataType.elementType.names
-    if "ref" not in fields:
-        none = F.array().cast("array<struct<kind: string, number: int, ref: string, tokens: long>>")
-        content = F.array_join(F.transform("parts", lambda p: escape(F.coalesce(p.text, F.lit("")))), "")
-        return turns.withColumns({"content": F.coalesce(content, F.lit("")), "attachments": none}).drop("parts")
 
     def tokens(p: Column) -> Column:
         rule = F.lit(0).cast("long")

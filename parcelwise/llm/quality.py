@@ -14,6 +14,7 @@ zero. Repeated rows get equal scores; other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -83,8 +84,9 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, threshold: float
     """Minimise ``prior * R(good as 1) + max(0, R(unlabelled as 0) - prior * R(good as 0))``.
 
     ``prior`` is the share of good documents among the unlabelled. The cut lies
-    where that share of the unlabelled sample scores higher, or lower if it would
-    cost more than 0.5% of the trusted documents; it is mapped to ``threshold``.
+    where that share of the unlabelled sample scores higher: in the widest gap
+    between scores within the share's sampling error. It is lower if it would cost
+    more than 0.5% of the trusted documents, and is mapped to ``threshold``.
     """
     both = np.concatenate([good, unlabelled])
     mean, scale = both.mean(0), both.std(0) + 1e-3
@@ -100,10 +102,31 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, threshold: float
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         w -= 0.03 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
     model = QualityModel(mean, scale, w, 0.0, threshold)
-    model.cut = float(min(np.quantile(model.raw(unlabelled), 1 - prior), np.quantile(model.raw(good), 0.005)))
+    error = 2 * math.sqrt(prior * (1 - prior) / min(len(good), len(unlabelled)))
+    low, high = (int(len(u) * min(max(1 - prior + e, 0), 1)) for e in (-error, error))
+    near = np.sort(model.raw(unlabelled))[max(low - 1, 0):high + 1]
+    gap = int(np.argmax(np.diff(near))) if len(near) > 1 else 0
+    model.cut = float(min(near[gap:gap + 2].mean(), np.quantile(model.raw(good), 0.005)))
     return model
 
 
+def share_of_good(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimated share of good documents among the unlabelled, from examples of good ones alone.
+
+    Above any score lie at least that share of the trusted documents' part: the ratio of the two
+    parts is smallest where only good documents score higher. Half of the rows fit the scores and
+    the others are counted; the score is chosen by an upper confidence bound of the ratio.
+    """
+    model = fit(good[::2], unlabelled[::2], 0.5)
+    g, u = np.sort(model.raw(good[1::2])), np.sort(model.raw(unlabelled[1::2]))
+    if not len(g) or not len(u):
+        return 0.5
+    above_g, above_u = np.arange(len(g), 0, -1) / len(g), 1 - np.searchsorted(u, g) / len(u)
+    slack = math.sqrt(math.log(40) / 2) * (len(g) ** -0.5 + len(u) ** -0.5)
+    best = int(np.argmin((above_u + slack) / above_g))
+    return float(np.clip(above_u[best] / above_g[best], 0.01, 0.99))
+
+
 def _flat_model(threshold: float) -> QualityModel:
     """Without examples there is no ground to reject anything: every score is the threshold."""
     return QualityModel(np.zeros(N_FEATURES), np.ones(N_FEATURES), np.zeros(N_FEATURES + 1), 0.0, threshold)
@@ -113,11 +136,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sa
     """Fit on up to ``sample_rows`` documents labelled good and as many unlabelled ones.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good); only its good rows are
-    used as examples, all of them for the share of good documents. Which rows
-    are sampled depends on their ids alone, so fitting again gives the same model.
+    used, and the share of good documents is estimated. Which rows are sampled depends on their ids alone, so fitting again gives the same model.
     """
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("doc_id is not null and quality is not null")
-    prior = known.agg(F.avg("quality")).first()[0]
     by_id = F.xxhash64("doc_id")
     good = known.where("quality = 1").select("doc_id").orderBy(by_id, "doc_id").limit(sample_rows)
     some = docs.select("doc_id").dropna().orderBy(by_id, "doc_id").limit(sample_rows)
@@ -134,9 +155,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, sa
             .mapInArrow(describe, "good int, only_good int, x binary").orderBy("x").limit(4 * sample_rows).collect())
     x = np.array([np.frombuffer(r.x, np.float32) for r in rows]).reshape(-1, N_FEATURES).astype(float)
     is_good, unlabelled = (np.array([v == k for v in col], bool) for col, k in (([r.good for r in rows], 1), ([r.only_good for r in rows], 0)))
-    if not is_good.any() or not unlabelled.any() or not 0 < prior < 1:
+    if not is_good.any() or not unlabelled.any():
         return _flat_model(threshold)
-    return fit(x[is_good], x[unlabelled], prior, threshold)
+    return fit(x[is_good], x[unlabelled], share_of_good(x[is_good], x[unlabelled]), threshold)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

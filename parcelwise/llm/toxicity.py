@@ -4,12 +4,13 @@ Documents are labelled as a whole. Words, and beginnings of words, that occur in
 toxic documents far more often than chance allows label the tokens of a bounded
 sample; the field learns from those how a token's own evidence and its
 neighbours' states go together. Forward-backward gives each token's probability
-of being toxic. Runs of likely tokens are the offending spans, and a document's
-score grows with the expected number of toxic tokens.
+of being toxic. Runs of likely tokens are the offending spans. A document's
+score grows with the expected number of toxic tokens and falls with its length,
+as a long clean text may hold a word that looks toxic by chance.
 
 Only words count, not language, source or ids. Null, empty and blank texts have
-no tokens and get the lowest score. Repeated rows get equal scores; other
-columns are ignored.
+no tokens and score near 0. Repeated rows get equal scores; other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ from parcelwise.llm.words import Words, distinct, find_words, mix, shingle_sets,
 
 SAMPLE_ROWS = 20_000
 FIELD_ROWS = 500
-LEXICON = 20_000
 LENGTHS = (4, 5, 6, 7, None)
 
 
@@ -88,6 +88,7 @@ class ToxicityModel:
     pass_on: np.ndarray
     first: np.ndarray
     slope: float
+    length: float
     offset: float
 
     def __post_init__(self):
@@ -125,9 +126,13 @@ class ToxicityModel:
         out[inside] = marginals(self.own(int(inside.sum()), place[token], feature), start[inside], self.pass_on, self.first)[0]
         return out
 
-    def score(self, expected: np.ndarray) -> np.ndarray:
-        """Document scores from their expected numbers of toxic tokens."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * np.log(expected + 1e-4) + self.offset, -50, 50)))
+    def score(self, expected: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Document scores from their expected numbers of toxic tokens and their numbers of tokens."""
+        return 1 / (1 + np.exp(-np.clip(_amounts(expected, n) @ [self.slope, self.length, self.offset], -50, 50)))
+
+
+def _amounts(expected: np.ndarray, n: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.log(expected + 1e-4), np.log1p(n), np.ones(len(n))])
 
 
 def _per_text(words: Words, values: np.ndarray) -> np.ndarray:
@@ -146,10 +151,11 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.mapInArrow(mark, "text string, toxic int, least long").dropDuplicates(["toxic", "least"]).drop("least")
 
 
-def _lexicon(sample: DataFrame, share: float, rows_read: int, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features that toxic documents hold beyond chance, with their log-odds: sorted, at most ``limit``.
+def _lexicon(sample: DataFrame, share: float, rows_read: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features that toxic documents hold beyond chance, with their log-odds, sorted.
 
-    About a hundred features are new in each document, so the bar rises with the rows read.
+    About a hundred features are new in each document, so the bar rises with the rows read. Each
+    feature that passes occurs in several toxic documents of the sample, whose size bounds their number.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for t in batches:
@@ -172,7 +178,7 @@ def _lexicon(sample: DataFrame, share: float, rows_read: int, limit: int) -> tup
     odds = F.log((F.col("bad") + 0.5) / (good + 0.5)) - float(np.log(share / (1 - share)))
     chance = float(np.log(100 * rows_read) + 1)
     rows = (counts.where(F.col("bad") > 2 * share * F.col("n")).select("feature", surprise.alias("surprise"), odds.alias("odds"))
-            .where(f"surprise > {chance} and odds > 2").orderBy(F.desc("surprise"), "feature").limit(limit).collect())
+            .where(f"surprise > {chance} and odds > 2").collect())
     features = np.array([r.feature for r in rows], np.int64).view(np.uint64)
     order = np.argsort(features)
     return features[order], np.array([r.odds for r in rows])[order]
@@ -180,8 +186,8 @@ def _lexicon(sample: DataFrame, share: float, rows_read: int, limit: int) -> tup
 
 def _fit_field(texts: pa.Array, toxic: np.ndarray, lexicon: np.ndarray, odds: np.ndarray, steps: int = 25) -> ToxicityModel:
     """Maximise the likelihood of the token labels, then fit the document score."""
-    model = ToxicityModel(lexicon, odds.copy(), np.array([[1.0, 0.01], [1.0, 0.1]]), np.array([1.0, 0.01]), 2.0, 0.0)
-    slices, expected = [], np.zeros(len(toxic))
+    model = ToxicityModel(lexicon, odds.copy(), np.array([[1.0, 0.01], [1.0, 0.1]]), np.array([1.0, 0.01]), 2.0, 0.0, 0.0)
+    slices, expected, lengths = [], np.zeros(len(toxic)), np.zeros(len(toxic))
     for low, high, data, offsets in text_slices(texts):
         words = find_words(data, offsets)
         counts = np.diff(words.first)
@@ -214,17 +220,19 @@ def _fit_field(texts: pa.Array, toxic: np.ndarray, lexicon: np.ndarray, odds: np
     for low, high, data, offsets in text_slices(texts):
         words = find_words(data, offsets)
         expected[low:high] = _per_text(words, model.tokens(words))
-    x = np.column_stack([np.log(expected + 1e-4), np.ones(len(toxic))])
-    w = np.array([0.5, 0.5])
+        lengths[low:high] = np.diff(words.first)
+    # Toxic documents without any known feature can't show how much evidence makes a document toxic.
+    telling = (toxic == 0) | (expected > 0)
+    x, toxic = _amounts(expected, lengths)[telling], toxic[telling]
+    w = np.array([0.5, 0.0, 0.5])
     for _ in range(30):
         p = 1 / (1 + np.exp(-x @ w))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (toxic - p) - 1e-2 * w)
-    model.slope, model.offset = float(max(w[0], 1e-3)), float(w[1])
+        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(3), x.T @ (toxic - p) - 1e-2 * w)
+    model.slope, model.length, model.offset = float(max(w[0], 1e-3)), float(min(w[1], 0.0)), float(w[2])
     return model
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, field_rows: int = FIELD_ROWS,
-                   lexicon: int = LEXICON) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, field_rows: int = FIELD_ROWS) -> ToxicityModel:
     """Fit on up to ``sample_rows`` labelled documents; the field itself on up to ``field_rows`` toxic and as many others.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). The sample depends on ids alone.
@@ -234,10 +242,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     n, bad = known.agg(F.count("*"), F.sum("toxic")).first()
     none = np.zeros(0, np.uint64)
     if not bad or bad == n:
-        return ToxicityModel(none, np.zeros(0), np.ones((2, 2)), np.array([1.0, 1e-6]), 1.0, -1.0)
-    words, odds = _lexicon(_without_copies(sample.select("text", F.col("toxic").cast("int").alias("toxic"))), bad / n, n, lexicon)
+        return ToxicityModel(none, np.zeros(0), np.ones((2, 2)), np.array([1.0, 1e-6]), 1.0, 0.0, -1.0)
+    words, odds = _lexicon(_without_copies(sample.select("text", F.col("toxic").cast("int").alias("toxic"))), bad / n, n)
     if not len(words):
-        return ToxicityModel(none, np.zeros(0), np.ones((2, 2)), np.array([1.0, 1e-6]), 1.0, -1.0)
+        return ToxicityModel(none, np.zeros(0), np.ones((2, 2)), np.array([1.0, 1e-6]), 1.0, 0.0, -1.0)
     some = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(field_rows) for k in (0, 1)]
     rows = docs.select("doc_id", "text").join(F.broadcast(some[0].unionByName(some[1])), "doc_id").orderBy("doc_id").limit(4 * field_rows).toArrow()
     return _fit_field(rows["text"].combine_chunks(), np.array(rows["toxic"].to_pylist(), float), words, odds)
@@ -253,7 +261,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             for _, _, data, offsets in text_slices(t.column("text")):
                 words = find_words(data, offsets)
                 p = model.tokens(words)
-                scores.append(model.score(_per_text(words, p)))
+                scores.append(model.score(_per_text(words, p), np.diff(words.first)))
                 spans += _spans(words, p >= 0.5)
             yield pa.RecordBatch.from_arrays(
                 [t.column("doc_id"), pa.array(np.concatenate([np.zeros(0), *scores])),
