@@ -114,17 +114,20 @@ def share_of_good(good: np.ndarray, unlabelled: np.ndarray) -> float:
     """Estimated share of good documents among the unlabelled, from examples of good ones alone.
 
     Above any score lie at least that share of the trusted documents' part: the ratio of the two
-    parts is smallest where only good documents score higher. Half of the rows fit the scores and
-    the others are counted; the score is chosen by an upper confidence bound of the ratio.
+    parts is smallest where only good documents score higher. That score is chosen by an upper
+    confidence bound of the ratio. Each half of the rows is counted by scores fitted on the other.
     """
-    model = fit(good[::2], unlabelled[::2], 0.5)
-    g, u = np.sort(model.raw(good[1::2])), np.sort(model.raw(unlabelled[1::2]))
-    if not len(g) or not len(u):
+    if min(len(good), len(unlabelled)) < 2:
         return 0.5
-    above_g, above_u = np.arange(len(g), 0, -1) / len(g), 1 - np.searchsorted(u, g) / len(u)
-    slack = math.sqrt(math.log(40) / 2) * (len(g) ** -0.5 + len(u) ** -0.5)
-    best = int(np.argmin((above_u + slack) / above_g))
-    return float(np.clip(above_u[best] / above_g[best], 0.01, 0.99))
+    shares = []
+    for half in (0, 1):
+        model = fit(good[half::2], unlabelled[half::2], 0.5)
+        g, u = np.sort(model.raw(good[1 - half::2])), np.sort(model.raw(unlabelled[1 - half::2]))
+        above_g, above_u = np.arange(len(g), 0, -1) / len(g), 1 - np.searchsorted(u, g) / len(u)
+        slack = math.sqrt(math.log(40) / 2) * (len(g) ** -0.5 + len(u) ** -0.5)
+        best = int(np.argmin((above_u + slack) / above_g))
+        shares.append(above_u[best] / above_g[best])
+    return float(np.clip(np.mean(shares), 0.01, 0.99))
 
 
 def _flat_model(threshold: float) -> QualityModel:
